@@ -128,3 +128,20 @@ def doc_path(season: Column | str, code: Column | str, kind: Column | str) -> Co
     """Archive path of a sheet: ``<season>/<code>/<code>-<kind>.pdf``."""
     c = F.lower(_col(code))
     return F.concat(_col(season).cast("string"), F.lit("/"), c, F.lit("/"), c, F.lit("-"), _col(kind), F.lit(".pdf"))
+
+
+SECONDS_RE = r"^(\d+)\.(\d{1,3})$"
+
+
+def seconds_ms(c: Column | str) -> Column:
+    """Parse a seconds value ``s.fff`` of any size (a gap such as
+    ``101.250``) to whole milliseconds; other text gives NULL."""
+    t = F.trim(_col(c))
+    whole = F.regexp_extract(t, SECONDS_RE, 1)
+    frac = F.rpad(F.regexp_extract(t, SECONDS_RE, 2), 3, "0")
+    return F.when(t.rlike(SECONDS_RE), F.concat(whole, frac).cast("long"))
+
+
+def nonempty(c: Column) -> Column:
+    """NULL for an empty string (an optional regex group that did not match)."""
+    return F.nullif(c, F.lit(""))

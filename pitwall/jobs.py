@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.operators import extract as X
 from pitwall.operators import laps as L
 from pitwall.operators import pace as P
+from pitwall.sources import sheets as S
 from pitwall.sources.tables import Tables
 
 # The reference divisor of the scaled-total view.
@@ -119,3 +121,107 @@ def fuel_adjusted_laps_job(spark: SparkSession, root: str) -> DataFrame:
 def race_summary_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return P.race_summary(t.race_results, t.races)
+
+
+# --- sheet archive and extraction ------------------------------------------
+
+SHEET_GROUP = "sat"
+
+
+def _current_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return S.read_sheets(Tables(spark, root).sheets)
+
+
+def read_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    return _current_sheets(spark, root)
+
+
+def select_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    cur = S.select_sheets(_current_sheets(spark, root), group=SHEET_GROUP)
+    return cur.select("sheet_id", "race_id", "kind", "session", "path")
+
+
+def sheet_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    return X.sheet_lines(_current_sheets(spark, root)).select("race_id", "kind", "page", "line_no", "line")
+
+
+EXTRACT_COLUMNS = {
+    "lap_times": ["race_id", "session", "no", "lap", "pit", "time_ms", "time_of_day"],
+    "drivers": ["race_id", "session", "no", "name"],
+    "race_history": ["race_id", "no", "lap", "pit", "time_ms"],
+    "lap_chart": ["race_id", "no", "lap", "pos"],
+    "grid": ["race_id", "pos", "no", "driver", "entrant", "time_ms"],
+    "practice_results": [
+        "race_id", "session", "pos", "no", "driver", "nat", "entrant", "time_ms", "laps", "gap_ms", "kph",
+        "time_of_day",
+    ],
+    "fastest_laps": [
+        "race_id", "pos", "no", "driver", "nat", "entrant", "time_ms", "on_lap", "gap_ms", "kph", "time_of_day",
+    ],
+    "qualifying_results": ["race_id", "pos", "no", "percent"]
+    + [f"q{n}_{f}" for n in (1, 2, 3) for f in ("time_ms", "status", "laps", "tod")],
+    "race_results": [
+        "race_id", "pos", "status", "no", "driver", "nat", "entrant", "laps", "total_ms", "gap_ms", "gap_laps",
+        "kph", "best_ms", "on_lap",
+    ],
+    "pit_stops": ["race_id", "no", "driver", "entrant", "lap", "time_of_day", "stop", "duration_ms", "total_ms"],
+    "speed_traps": ["race_id", "session", "pos", "no", "driver", "kph", "time_of_day"],
+    "max_speeds": ["race_id", "session", "speedtrap", "pos", "no", "driver", "kph"],
+    "best_sectors": ["race_id", "session", "sector", "pos", "no", "driver", "time_ms"],
+}
+
+
+def _extract(spark: SparkSession, root: str, fn, table: str) -> DataFrame:
+    return fn(_current_sheets(spark, root)).select(*EXTRACT_COLUMNS[table])
+
+
+def extract_lap_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_lap_times, "lap_times")
+
+
+def extract_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_drivers, "drivers")
+
+
+def extract_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_history, "race_history")
+
+
+def extract_lap_chart_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_lap_chart, "lap_chart")
+
+
+def extract_grid_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_grid, "grid")
+
+
+def extract_practice_results_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_practice_results, "practice_results")
+
+
+def extract_fastest_laps_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_fastest_laps, "fastest_laps")
+
+
+def extract_qualifying_results_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_qualifying_results, "qualifying_results")
+
+
+def extract_race_results_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_race_results, "race_results")
+
+
+def extract_pit_stops_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_pit_stops, "pit_stops")
+
+
+def extract_speed_traps_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_speed_traps, "speed_traps")
+
+
+def extract_max_speeds_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_max_speeds, "max_speeds")
+
+
+def extract_best_sectors_job(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root, X.extract_best_sectors, "best_sectors")
