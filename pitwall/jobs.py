@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators import extract as X
 from pitwall.operators import laps as L
 from pitwall.operators import pace as P
+from pitwall.operators import quality as Q
+from pitwall.plans import ingest as I
+from pitwall.session import fresh_dir
 from pitwall.sources import sheets as S
 from pitwall.sources.tables import Tables
 
@@ -225,3 +228,71 @@ def extract_max_speeds_job(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_best_sectors_job(spark: SparkSession, root: str) -> DataFrame:
     return _extract(spark, root, X.extract_best_sectors, "best_sectors")
+
+
+# --- data quality ------------------------------------------------------------
+
+STORED_TABLES = ["races", "fuel", "drivers", "lap_times", "race_history", "lap_chart", "race_results"]
+
+
+def _stored(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    return {n: t.get(n) for n in names}
+
+
+def check_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_rows(_stored(spark, root, ["drivers", "lap_times", "race_history", "lap_chart", "race_results"]))
+
+
+def check_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_keys(_stored(spark, root, ["races", "fuel", "drivers", "lap_times", "lap_chart", "race_results"]))
+
+
+def check_parents_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_parents(_stored(spark, root, STORED_TABLES))
+
+
+# --- imports -----------------------------------------------------------------
+
+# Stored tables an archive import may replace units of.
+STORED_TYPED = ["drivers", "lap_times", "race_history", "lap_chart", "race_results"]
+
+
+def _import(spark: SparkSession, root: str, name: str, seed: list[str], group: str | None = None):
+    t = Tables(spark, root)
+    out = fresh_dir(spark, name)
+    store, staging = f"{out}/store", f"{out}/staging"
+    I.seed_store({n: t.get(n) for n in seed}, store)
+    sheets = _current_sheets(spark, root)
+    if group is not None:
+        sheets = S.select_sheets(sheets, group=group)
+    return I.ingest(sheets, t.races, store, staging), store
+
+
+def ingest_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Import the archive into a copy of the stored tables; the load report."""
+    return _import(spark, root, "ingest", STORED_TYPED)[0]
+
+
+def rebuild_race_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recreate all 13 typed tables from the archive alone; the load report."""
+    return _import(spark, root, "rebuild", [])[0]
+
+
+def ingest_selected_job(spark: SparkSession, root: str) -> DataFrame:
+    """Import only the third-practice and qualifying sheets; the load report."""
+    return _import(spark, root, "ingest-sat", ["drivers", "lap_times"], group=SHEET_GROUP)[0]
+
+
+def replace_races_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace lap_times unit by unit with newly extracted laps; the table."""
+    t = Tables(spark, root)
+    out = fresh_dir(spark, "replace-laps")
+    store, staging = f"{out}/store", f"{out}/staging"
+    I.seed_store({"lap_times": t.lap_times}, store)
+    I.ingest(_current_sheets(spark, root), t.races, store, staging, tables=["lap_times"])
+    return I.stored_table(spark, store, "lap_times")
+
+
+def unparsed_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    return I.unparsed_sheets(_current_sheets(spark, root))

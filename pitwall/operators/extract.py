@@ -328,7 +328,7 @@ def extract_history(sheets: DataFrame) -> DataFrame:
         )
 
     return bands.where(fixed | spaced | fused).select(
-        "sheet_id", "race_id",
+        "sheet_id", "race_id", "session",
         _int(pick(car_field, 1, 1)).alias("no"),
         _int(F.col("label")).alias("lap"),
         F.coalesce(pick(F.regexp_extract(rest, HISTORY_REST_RE, 1), 2, None) == "PIT", F.lit(False)).alias("pit"),
@@ -349,11 +349,11 @@ def extract_lap_chart(sheets: DataFrame) -> DataFrame:
     rest = F.regexp_replace(F.regexp_extract("line", LAP_CHART_RE, 2), r"\s*Page\s+\d+\s+of\s+\d+\s*$", "")
     cars = F.filter(F.split(F.trim(rest), r"\s+"), lambda x: x.rlike(r"^\d{1,2}$"))
     return lines.select(
-        "sheet_id", "race_id",
+        "sheet_id", "race_id", "session",
         F.regexp_extract("line", LAP_CHART_RE, 1).cast("int").alias("lap"),
         F.posexplode(cars).alias("_i", "_no"),
     ).select(
-        "sheet_id", "race_id", F.col("_no").cast("int").alias("no"), "lap", (F.col("_i") + 1).cast("int").alias("pos")
+        "sheet_id", "race_id", "session", F.col("_no").cast("int").alias("no"), "lap", (F.col("_i") + 1).cast("int").alias("pos")
     )
 
 
@@ -376,7 +376,7 @@ def extract_grid(sheets: DataFrame) -> DataFrame:
         return F.when(left, _g(GRID_LEFT_RE, i_left)).otherwise(_g(GRID_RIGHT_RE, i_right))
 
     return lines.where(left | right).select(
-        "sheet_id", "race_id",
+        "sheet_id", "race_id", "session",
         _int(pick(1, 4)).alias("pos"),
         _int(pick(2, 1)).alias("no"),
         F.trim(pick(3, 2)).alias("driver"),
@@ -420,7 +420,7 @@ def extract_fastest_laps(sheets: DataFrame) -> DataFrame:
     lines = _lines(sheets, ["race-laps"]).where(F.col("line").rlike(FASTEST_RE))
     g = partial(_g, FASTEST_RE)
     return lines.select(
-        "sheet_id", "race_id",
+        "sheet_id", "race_id", "session",
         _int(g(1)).alias("pos"), _int(g(2)).alias("no"), g(3).alias("driver"), g(4).alias("nat"),
         F.trim(g(5)).alias("entrant"), duration_ms(g(6)).alias("time_ms"), _int(g(7)).alias("on_lap"),
         seconds_ms(g(8)).alias("gap_ms"), _dec(g(9), 6, 3).alias("kph"), g(10).alias("time_of_day"),
@@ -453,7 +453,7 @@ def extract_qualifying_results(sheets: DataFrame) -> DataFrame:
             g(ci).alias(f"q{n}_tod"),
         ]
     return lines.select(
-        "sheet_id", "race_id", _int(g(1)).alias("pos"), _int(g(2)).alias("no"),
+        "sheet_id", "race_id", "session", _int(g(1)).alias("pos"), _int(g(2)).alias("no"),
         _dec(g(7), 6, 3).alias("percent"), *parts,
     )
 
@@ -480,7 +480,7 @@ def extract_race_results(sheets: DataFrame) -> DataFrame:
         .when(tail.isNotNull(), tail)
     )
     return lines.select(
-        "sheet_id", "race_id",
+        "sheet_id", "race_id", "session",
         _int(F.when(head != "DQ", head)).alias("pos"), status.alias("status"),
         _int(g(2)).alias("no"), g(3).alias("driver"), g(4).alias("nat"), F.trim(g(5)).alias("entrant"),
         _int(g(6)).alias("laps"), duration_ms(g(7)).alias("total_ms"), seconds_ms(gap).alias("gap_ms"),
@@ -502,7 +502,7 @@ def extract_pit_stops(sheets: DataFrame) -> DataFrame:
     lines = _lines(sheets, ["race-summary"]).where(F.col("line").rlike(PIT_RE))
     g = partial(_g, PIT_RE)
     return lines.select(
-        "sheet_id", "race_id", _int(g(1)).alias("no"), g(2).alias("driver"), F.trim(g(3)).alias("entrant"),
+        "sheet_id", "race_id", "session", _int(g(1)).alias("no"), g(2).alias("driver"), F.trim(g(3)).alias("entrant"),
         _int(g(4)).alias("lap"), g(5).alias("time_of_day"), _int(g(6)).alias("stop"),
         duration_ms(g(7)).alias("duration_ms"), duration_ms(g(8)).alias("total_ms"),
     )
