@@ -15,10 +15,13 @@ from pitwall.operators import extract as X
 from pitwall.operators import laps as L
 from pitwall.operators import pace as P
 from pitwall.operators import quality as Q
+from pitwall.operators import season as SN
 from pitwall.plans import ingest as I
 from pitwall.session import fresh_dir
+from pitwall.sources import dimensions as DIM
+from pitwall.sources import schedule as SC
 from pitwall.sources import sheets as S
-from pitwall.sources.tables import Tables
+from pitwall.sources.tables import Tables, read_table
 
 # The reference divisor of the scaled-total view.
 SCALED_TOTAL_DIVISOR = 58
@@ -296,3 +299,51 @@ def replace_races_job(spark: SparkSession, root: str) -> DataFrame:
 
 def unparsed_sheets_job(spark: SparkSession, root: str) -> DataFrame:
     return I.unparsed_sheets(_current_sheets(spark, root))
+
+
+# --- season ------------------------------------------------------------------
+
+CALENDAR_SEASON = 2020
+CALENDAR_ZONE = "Europe/London"
+AS_OF_DATES = ["2015-01-01", "2020-06-15", "2030-12-31"]
+
+
+def race_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    return SN.race_keys(Tables(spark, root).races)
+
+
+def season_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    return SN.season_calendar(Tables(spark, root).races, CALENDAR_SEASON, CALENDAR_ZONE).orderBy("rd")
+
+
+def race_info_job(spark: SparkSession, root: str) -> DataFrame:
+    return SN.race_info(Tables(spark, root).races)
+
+
+def current_race_job(spark: SparkSession, root: str) -> DataFrame:
+    return SN.current_race(Tables(spark, root).races, SN.as_of_dates(spark, AS_OF_DATES))
+
+
+# --- sources -----------------------------------------------------------------
+
+READ_TABLE_NAME = "lap_times"
+READ_TABLE_CAR = 1
+
+
+def read_schedule_job(spark: SparkSession, root: str) -> DataFrame:
+    return SC.read_schedule(Tables(spark, root).schedule_feed)
+
+
+def load_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate races and fuel, write them to a fresh folder, report counts."""
+    t = Tables(spark, root)
+    races, fuel, report = DIM.load_dimensions(t.races, t.fuel)
+    out = fresh_dir(spark, "dimensions")
+    races.write.mode("overwrite").parquet(f"{out}/races.parquet")
+    fuel.write.mode("overwrite").parquet(f"{out}/fuel.parquet")
+    report.write.mode("overwrite").parquet(f"{out}/_report.parquet")
+    return spark.read.parquet(f"{out}/_report.parquet")
+
+
+def read_race_table_job(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, READ_TABLE_NAME, no=READ_TABLE_CAR)
