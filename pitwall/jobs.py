@@ -9,13 +9,19 @@ return their report.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitwall.functions.columns import race_code, race_season
 from pitwall.operators import extract as X
 from pitwall.operators import laps as L
 from pitwall.operators import pace as P
 from pitwall.operators import quality as Q
 from pitwall.operators import season as SN
+from pitwall.plans import cascade as CA
+from pitwall.plans import exports as EX
 from pitwall.plans import ingest as I
 from pitwall.session import fresh_dir
 from pitwall.sources import dimensions as DIM
@@ -23,7 +29,7 @@ from pitwall.sources import schedule as SC
 from pitwall.sources import sheets as S
 from pitwall.sources.tables import Tables, read_table
 
-# The reference divisor of the scaled-total view.
+# Divisor of the scaled-total view (one race's lap count in the original view).
 SCALED_TOTAL_DIVISOR = 58
 TOP_N = 10
 
@@ -90,10 +96,6 @@ def lap_sum_check_job(spark: SparkSession, root: str) -> DataFrame:
     return L.lap_sum_check(_race_laps(t), t.race_results)
 
 
-def lap_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
-    return L.lap_crosstab(_race_laps(Tables(spark, root)))
-
-
 # --- official-result analyses ---------------------------------------------
 
 
@@ -347,3 +349,74 @@ def load_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def read_race_table_job(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, READ_TABLE_NAME, no=READ_TABLE_CAR)
+
+
+# --- exports and cascades ----------------------------------------------------
+
+EXPORT_DRIVERS_SESSION = "q"
+EXPORT_LAPS_SESSION = "p1"
+DROP_SEASON = "2011"
+REKEY_FROM, REKEY_TO = "2011", "2041"
+
+
+def _export(spark: SparkSession, df: DataFrame, name: str, dataset: str) -> DataFrame:
+    out = fresh_dir(spark, name)
+    EX.write_csv(EX.ordered(df, dataset), f"{out}/{dataset}")
+    return df
+
+
+def export_race_laps_job(spark: SparkSession, root: str) -> DataFrame:
+    return _export(spark, EX.race_laps_export(_race_laps(Tables(spark, root))), "export-race-laps", "race-laps")
+
+
+def export_session_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+    df = EX.session_drivers_export(Tables(spark, root).drivers, EXPORT_DRIVERS_SESSION)
+    return _export(spark, df, "export-drivers", "qualifying-drivers")
+
+
+def export_session_laps_job(spark: SparkSession, root: str) -> DataFrame:
+    df = EX.session_laps_export(Tables(spark, root).lap_times, EXPORT_LAPS_SESSION)
+    return _export(spark, df, "export-laps", "session1-laps")
+
+
+def export_all_datasets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write all 11 named exports as CSV; report the data rows of each."""
+    tables = _stored(spark, root, ["race_history", "lap_times", "drivers"])
+    out = fresh_dir(spark, "exports")
+    counts = []
+    for name in EX.DATASETS:
+        path = EX.write_csv(EX.ordered(EX.export_dataset(tables, name), name), f"{out}/{name}")
+        counts.append((name, EX.written_rows(spark, path)))
+    return spark.createDataFrame(counts, "dataset string, rows long")
+
+
+def dump_tables_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dump every stored table to CSV with a header; report row counts."""
+    out = fresh_dir(spark, "dump")
+    counts = []
+    for name, df in _stored(spark, root, STORED_TABLES).items():
+        counts.append((name, EX.written_rows(spark, EX.write_csv(df, f"{out}/{name}"))))
+    return spark.createDataFrame(counts, "table string, rows long")
+
+
+def lap_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
+    return EX.export_dataset(_stored(spark, root, ["race_history", "lap_times", "drivers"]), "race-laps-xtab")
+
+
+def drop_cascade_job(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every race of one season from all stored tables."""
+    cond = race_season(F.col("race_id")) == DROP_SEASON
+    return CA.drop_cascade(_stored(spark, root, STORED_TABLES), cond, fresh_dir(spark, "drop"))
+
+
+def rekey_cascade_job(spark: SparkSession, root: str) -> DataFrame:
+    """Move every race of one season to another season's key in all tables."""
+    tables = _stored(spark, root, STORED_TABLES)
+    ids = reduce(DataFrame.unionByName, [df.select("race_id") for df in tables.values()]).distinct()
+    mapping = ids.where(race_season("race_id") == REKEY_FROM).select(
+        "race_id", F.concat(race_code("race_id"), F.lit("-" + REKEY_TO)).alias("new_race_id")
+    )
+    out = fresh_dir(spark, "rekey")
+    report, keys = CA.rekey_cascade(tables, mapping, out)
+    keys.write.mode("overwrite").parquet(f"{out}/_key_check.parquet")
+    return report
