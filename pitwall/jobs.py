@@ -25,6 +25,7 @@ from pitwall.plans import exports as EX
 from pitwall.plans import ingest as I
 from pitwall.session import fresh_dir
 from pitwall.sources import dimensions as DIM
+from pitwall.sources import documents as D
 from pitwall.sources import schedule as SC
 from pitwall.sources import sheets as S
 from pitwall.sources.tables import Tables, read_table
@@ -420,3 +421,20 @@ def rekey_cascade_job(spark: SparkSession, root: str) -> DataFrame:
     report, keys = CA.rekey_cascade(tables, mapping, out)
     keys.write.mode("overwrite").parquet(f"{out}/_key_check.parquet")
     return report
+
+
+# --- event documents ---------------------------------------------------------
+
+
+def doc_links_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.doc_links(Tables(spark, root).event_pages)
+
+
+def doc_manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.doc_manifest(t.event_pages, t.races)
+
+
+def pending_docs_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.pending_docs(D.doc_manifest(t.event_pages, t.races), t.sheets)
