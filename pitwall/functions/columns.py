@@ -25,15 +25,20 @@ def duration_ms(c: Column | str) -> Column:
 
     Hours and minutes are optional, a short fraction is padded on the right
     (``.5`` is 500 ms), and a token without a fraction (a clock time) or any
-    other text gives NULL.
+    other text gives NULL.  One pattern test validates the token; the fields
+    are then cut with ``split``, which is cheaper than one regex per field.
     """
     t = F.trim(_col(c))
+    parts = F.split(t, ":")
+    n = F.size(parts)
+    secs = F.split(F.element_at(parts, -1), r"\.")
 
-    def part(i: int) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(t, DURATION_RE, i), F.lit("")), F.lit("0")).cast("long")
+    def field(back: int) -> Column:
+        return F.when(n >= back, F.try_element_at(parts, F.lit(-back))).otherwise(F.lit("0")).cast("long")
 
-    frac = F.rpad(F.regexp_extract(t, DURATION_RE, 4), 3, "0").cast("long")
-    ms = ((part(1) * 60 + part(2)) * 60 + part(3)) * 1000 + frac
+    whole = F.element_at(secs, 1).cast("long")
+    frac = F.rpad(F.element_at(secs, 2), 3, "0").cast("long")
+    ms = ((field(3) * 60 + field(2)) * 60 + whole) * 1000 + frac
     return F.when(t.rlike(DURATION_RE), ms)
 
 

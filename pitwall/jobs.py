@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall import schemas
 from pitwall.functions.columns import race_code, race_season
 from pitwall.operators import extract as X
 from pitwall.operators import laps as L
 from pitwall.operators import pace as P
 from pitwall.operators import quality as Q
 from pitwall.operators import season as SN
+from pitwall.operators import standings as ST
 from pitwall.plans import cascade as CA
 from pitwall.plans import exports as EX
 from pitwall.plans import ingest as I
@@ -29,6 +31,7 @@ from pitwall.sources import documents as D
 from pitwall.sources import schedule as SC
 from pitwall.sources import sheets as S
 from pitwall.sources.tables import Tables, read_table
+from pitwall.streaming import sheet_stream as SS
 
 # Divisor of the scaled-total view (one race's lap count in the original view).
 SCALED_TOTAL_DIVISOR = 58
@@ -272,7 +275,7 @@ def _import(spark: SparkSession, root: str, name: str, seed: list[str], group: s
     sheets = _current_sheets(spark, root)
     if group is not None:
         sheets = S.select_sheets(sheets, group=group)
-    return I.ingest(sheets, t.races, store, staging), store
+    return I.ingest(sheets, t.races, store, staging, fresh=not seed), store
 
 
 def ingest_sheets_job(spark: SparkSession, root: str) -> DataFrame:
@@ -438,3 +441,46 @@ def doc_manifest_job(spark: SparkSession, root: str) -> DataFrame:
 def pending_docs_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return D.pending_docs(D.doc_manifest(t.event_pages, t.races), t.sheets)
+
+
+# --- standings, layouts, conversion and streaming ---------------------------
+
+PDF_FOLDER = "pdf"
+
+
+def championship_standings_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ST.championship_standings(t.race_results, t.races)
+
+
+def sheet_bands_job(spark: SparkSession, root: str) -> DataFrame:
+    """Side-by-side blocks of every lap-time sheet and history chart."""
+    return X.all_sheet_bands(_current_sheets(spark, root)).select(
+        "race_id", "kind", "page", "line_no", "band", "label", "cell"
+    )
+
+
+def _no_decoder(content: bytes) -> str:
+    raise RuntimeError("no PDF decoder configured")
+
+
+def pdfs_to_sheets_job(spark: SparkSession, root: str, convert=_no_decoder) -> DataFrame:
+    """Convert the PDF behind every current catalogued sheet path found under
+    ``<root>/pdf``; missing files and failed conversions carry an error."""
+    return S.pdf_archive_text(spark, _current_sheets(spark, root), f"{root.rstrip('/')}/{PDF_FOLDER}", convert)
+
+
+def sheet_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sheet archive into fresh typed tables; the final report."""
+    out = fresh_dir(spark, "stream-ingest")
+    stream = (
+        spark.readStream.schema(schemas.SHEETS)
+        .option("pathGlobFilter", "sheets.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(root)
+    )
+    q = SS.start_sheet_stream(
+        stream, Tables(spark, root).races, f"{out}/store", f"{out}/state", f"{out}/checkpoint", available_now=True
+    )
+    q.awaitTermination()
+    return SS.final_report(spark, f"{out}/state")

@@ -188,14 +188,16 @@ def sheet_bands(
     )
 
 
-def located_matches(line: Column, pattern: str) -> Column:
+def located_matches(line: Column, pattern: str, groups: int = 0) -> Column:
     """Every match of ``pattern`` in ``line`` with its 0-based start offset,
-    as an array of ``struct(text, start)``.
+    as an array of ``struct(text, start, g1, ..., gN)`` carrying the first
+    ``groups`` capture groups.
 
     The text between matches comes from ``split`` on the same pattern, so
     the offsets are exact whatever lies between the matches.
     """
     found = F.regexp_extract_all(line, F.lit(pattern), 0)
+    captured = [F.regexp_extract_all(line, F.lit(pattern), g) for g in range(1, groups + 1)]
     gaps = F.split(line, pattern, -1)
 
     def start(i: Column) -> Column:
@@ -203,7 +205,14 @@ def located_matches(line: Column, pattern: str) -> Column:
         matched = F.aggregate(F.slice(found, F.lit(1), i), F.lit(0), lambda a, m: a + F.length(m))
         return before + matched
 
-    return F.transform(found, lambda m, i: F.struct(m.alias("text"), start(i).alias("start")))
+    return F.transform(
+        found,
+        lambda m, i: F.struct(
+            m.alias("text"),
+            start(i).alias("start"),
+            *[F.get(arr, i).alias(f"g{k}") for k, arr in enumerate(captured, start=1)],
+        ),
+    )
 
 
 # --- lap-time sheets ---------------------------------------------------------
@@ -240,18 +249,17 @@ def extract_lap_times(sheets: DataFrame) -> DataFrame:
     )
     cells = ctx.select(
         "sheet_id", "race_id", "session", "_labels", "_cuts",
-        F.explode(located_matches(F.col("line"), LAP_CELL_RE)).alias("c"),
+        F.explode(located_matches(F.col("line"), LAP_CELL_RE, groups=3)).alias("c"),
     )
     band = F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("c.start"))) - 1
-    text = F.col("c.text")
-    t = F.regexp_extract(text, LAP_CELL_RE, 3)
+    t = F.col("c.g3")
     ms = duration_ms(t)
     tod = F.when(ms.isNull() & is_clock(t), t)
     return cells.select(
         "sheet_id", "race_id", "session",
         _int(F.get(F.col("_labels"), band)).alias("no"),
-        _int(F.regexp_extract(text, LAP_CELL_RE, 1)).alias("lap"),
-        (F.regexp_extract(text, LAP_CELL_RE, 2) == "P").alias("pit"),
+        _int(F.col("c.g1")).alias("lap"),
+        (F.col("c.g2") == "P").alias("pit"),
         ms.alias("time_ms"),
         tod.alias("time_of_day"),
     ).where(F.col("no").isNotNull() & (F.col("time_ms").isNotNull() | F.col("time_of_day").isNotNull()))
@@ -561,3 +569,28 @@ def extract_best_sectors(sheets: DataFrame) -> DataFrame:
     times in milliseconds.  ``sector`` is the group's ordinal on the line."""
     lines = _lines(sheets, ["qualifying-sectors", "race-sectors"])
     return _unpivot_groups(lines, SECTOR_GROUP_RE, "sector", duration_ms(F.col("g.value")).alias("time_ms"))
+
+
+def all_sheet_bands(sheets: DataFrame) -> DataFrame:
+    """The side-by-side blocks of every lap-time sheet and history chart,
+    sliced at the heading offsets: ``sheet_id, race_id, kind, page,
+    line_no, band, label, cell``."""
+    lap_lines = _lines(sheets, LAP_SHEET_KINDS)
+    line = F.col("line")
+    laps = sheet_bands(
+        lap_lines,
+        is_title=line.rlike(TITLE_RE),
+        labels=F.regexp_extract_all(line, F.lit(TITLE_CAR_RE), 1),
+        is_heading=line.rlike(LAP_HEADING_RE),
+        widths=F.transform(F.regexp_extract_all(F.concat(line, F.lit(" ")), F.lit(LAP_BAND_RE), 0), lambda c: F.length(c)),
+    )
+    history = sheet_bands(
+        _lines(sheets, ["race-history"]),
+        is_title=line.rlike(HISTORY_TITLE_RE),
+        labels=F.regexp_extract_all(line, F.lit(r"LAP\s+(\d+)"), 1),
+        is_heading=line.rlike(HISTORY_HEADING_RE),
+        widths=F.transform(F.regexp_extract_all(line, F.lit(HISTORY_BAND_RE), 0), lambda c: F.length(c)),
+        open_last=True,
+    )
+    cols = ["sheet_id", "race_id", "kind", "page", "line_no", "band", "label", "cell"]
+    return laps.select(*cols).unionByName(history.select(*cols))

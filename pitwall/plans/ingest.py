@@ -17,6 +17,7 @@ The store is a folder of Parquet tables partitioned by ``race_id`` (and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,10 @@ EXTRACTORS = {
     "best_sectors": X.extract_best_sectors,
 }
 
+# Independent table jobs (one extraction or one table write each) are
+# submitted from a few driver threads so their stages share the cluster.
+PARALLEL_TABLE_JOBS = 4
+
 # Kind -> table routes; a lap-time sheet feeds the roster and the laps.
 ROUTES = sorted({(k, t) for k, t in KIND_TABLE.items()} | {(k, "drivers") for k in LAP_SHEET_KINDS})
 REPORT_COLUMNS = ["table", "race_id", "session", "rows", "status"]
@@ -70,13 +75,15 @@ def stage(sheets: DataFrame, staging_root: str, tables: list[str] | None = None)
     """Extract each table from the current sheets and write it to
     ``staging_root``; returns the staged tables (with ``session``)."""
     spark = sheets.sparkSession
-    out = {}
-    for name in tables or schemas.TYPED_TABLES:
+
+    def one(name: str) -> tuple[str, DataFrame]:
         rows = EXTRACTORS[name](sheets).select(*staged_columns(name))
         path = table_path(staging_root, name)
         rows.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+        return name, spark.read.parquet(path)
+
+    with ThreadPoolExecutor(PARALLEL_TABLE_JOBS) as pool:
+        return dict(pool.map(one, tables or schemas.TYPED_TABLES))
 
 
 def bad_units(staged: dict[str, DataFrame], keys: dict[str, list[list[str]]] | None = None) -> DataFrame:
@@ -124,38 +131,43 @@ def unit_report(units: DataFrame, staged: dict[str, DataFrame], races: DataFrame
     return j.select("table", "race_id", "session", rows.alias("rows"), status.alias("status"))
 
 
-def write_units(rows: DataFrame, store_root: str, name: str) -> None:
+def write_units(rows: DataFrame, store_root: str, name: str, fresh: bool = False) -> None:
     """Replace the partitions of ``rows`` in the stored table, leaving all
-    other partitions as they are (dynamic partition overwrite).
+    other partitions as they are (dynamic partition overwrite).  With
+    ``fresh`` the table is new and is written in one plain pass.
 
     The rebalance hint lets adaptive execution split a very large race over
     several writers and pack small races together.
     """
     parts = schemas.partition_columns(name)
     out = rows.select(*schemas.TABLES[name].fieldNames()).hint("rebalance", *parts)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(table_path(store_root, name))
-    )
+    writer = out.write.mode("overwrite").partitionBy(*parts)
+    if not fresh:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table_path(store_root, name))
 
 
-def load(staged: dict[str, DataFrame], report: DataFrame, store_root: str) -> None:
-    """Write the rows of every loaded unit, rosters before laps."""
+def load(staged: dict[str, DataFrame], report: DataFrame, store_root: str, fresh: bool = False) -> None:
+    """Write the rows of every loaded unit: rosters first, then the other
+    tables side by side."""
     loaded = report.where(F.col("status") == "loaded").select("table", "race_id", "session")
-    for name in schemas.TYPED_TABLES:
-        if name not in staged:
-            continue
+
+    def one(name: str) -> None:
         units = loaded.where(F.col("table") == name).drop("table")
-        write_units(staged[name].join(units, ["race_id", "session"], "left_semi"), store_root, name)
+        write_units(staged[name].join(units, ["race_id", "session"], "left_semi"), store_root, name, fresh)
+
+    names = [n for n in schemas.TYPED_TABLES if n in staged]
+    if "drivers" in names:
+        one("drivers")
+    with ThreadPoolExecutor(PARALLEL_TABLE_JOBS) as pool:
+        list(pool.map(one, [n for n in names if n != "drivers"]))
 
 
 def seed_store(tables: dict[str, DataFrame], store_root: str) -> None:
-    """Copy existing tables into a partitioned store (one-time migration of
-    unpartitioned tables; later imports only touch the units they load)."""
-    for name, df in tables.items():
-        write_units(df, store_root, name)
+    """Copy existing tables into a new partitioned store (one-time migration
+    of unpartitioned tables; later imports only touch the units they load)."""
+    with ThreadPoolExecutor(PARALLEL_TABLE_JOBS) as pool:
+        list(pool.map(lambda item: write_units(item[1], store_root, item[0], fresh=True), tables.items()))
 
 
 def ingest(
@@ -164,9 +176,11 @@ def ingest(
     store_root: str,
     staging_root: str,
     tables: list[str] | None = None,
+    fresh: bool = False,
 ) -> DataFrame:
     """Import current sheets into the store and return the load report
-    (written next to the store, so reading it does not repeat the import)."""
+    (written next to the store, so reading it does not repeat the import).
+    ``fresh`` means the store holds none of the tables yet."""
     spark = sheets.sparkSession
     sheets = sheets.persist()
     try:
@@ -177,7 +191,7 @@ def ingest(
         report_path = table_path(staging_root, "_load_report")
         report.write.mode("overwrite").parquet(report_path)
         report = spark.read.parquet(report_path)
-        load(staged, report, store_root)
+        load(staged, report, store_root, fresh)
         return report.select(*REPORT_COLUMNS)
     finally:
         sheets.unpersist()

@@ -147,3 +147,33 @@ def pdfs_to_sheets(pdfs: DataFrame, convert) -> DataFrame:
             )
 
     return pdfs.select("path", "content").mapInPandas(run, PDF_TEXT_SCHEMA)
+
+
+def pdf_archive_text(spark: SparkSession, sheets: DataFrame, archive_root: str, convert) -> DataFrame:
+    """Convert the PDF behind every current catalogued sheet path.
+
+    ``archive_root`` holds the PDFs at their archive paths; a sheet whose
+    file is missing gets the error ``file not found``.  Returns ``path,
+    text, error``.  The archive folder is listed once; only files whose path
+    is wanted reach the converter.
+    """
+    wanted = sheets.select("path").distinct()
+    root = archive_root.rstrip("/")
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.pdf")
+            .load(root)
+            .select(F.regexp_replace("path", r"^.*?" + root.replace("/", r"\/") + "/", "").alias("path"), "content")
+        )
+    except Exception as e:  # an absent archive folder means no file is there
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        files = spark.createDataFrame([], "path string, content binary")
+    present = files.join(wanted, "path", "left_semi")
+    converted = pdfs_to_sheets(present, convert).select("path", "text", "error")
+    missing = wanted.join(files.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("string").alias("text"), F.lit("file not found").alias("error")
+    )
+    return converted.unionByName(missing)
