@@ -407,6 +407,10 @@ def lap_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
     return EX.export_dataset(_stored(spark, root, ["race_history", "lap_times", "drivers"]), "race-laps-xtab")
 
 
+def delta_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
+    return L.delta_crosstab(_race_laps(Tables(spark, root)))
+
+
 def drop_cascade_job(spark: SparkSession, root: str) -> DataFrame:
     """Remove every race of one season from all stored tables."""
     cond = race_season(F.col("race_id")) == DROP_SEASON
