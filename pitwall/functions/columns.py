@@ -24,7 +24,7 @@ def duration_ms(c: Column | str) -> Column:
     """Parse ``[[h:]m]m:ss.fff`` / ``ss.fff`` text to whole milliseconds.
 
     Hours and minutes are optional, a short fraction is padded on the right
-    (``.5`` is 500 ms), and a token without a fraction (a clock time) or any
+    (``59.5`` is 59,500 ms), and a token without a fraction (a clock time) or any
     other text gives NULL.  One pattern test validates the token; the fields
     are then cut with ``split``, which is cheaper than one regex per field.
     """

@@ -17,20 +17,21 @@ def classified(race_results: DataFrame) -> DataFrame:
     return race_results.where(F.col("pos") > 0).select(*RESULT_COLUMNS)
 
 
-def top_finishers(race_results: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` classified finishers of every race by position, ties by
-    car number; fewer when fewer are classified.
+def ranked_finishers(race_results: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` classified finishers of every race with their rank
+    ``rn`` (by position, ties by car number); ``rn = 1`` is the winner.
 
     ``row_number() <= n`` is planned as a window group limit, which also
     trims each race map-side before the shuffle.
     """
     w = Window.partitionBy("race_id").orderBy("pos", "no")
-    return (
-        classified(race_results)
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= n)
-        .drop("_rn")
-    )
+    return classified(race_results).withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
+
+
+def top_finishers(race_results: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` classified finishers of every race by position, ties by
+    car number; fewer when fewer are classified."""
+    return ranked_finishers(race_results, n).drop("rn")
 
 
 def winner_pace(race_results: DataFrame) -> DataFrame:
@@ -66,9 +67,14 @@ def _series(laps: DataFrame, cars: DataFrame) -> DataFrame:
 
 
 def _chart_cars(race_results: DataFrame, n: int) -> DataFrame:
-    return top_finishers(race_results, n).select(
-        "race_id", "no", "pos", surname("driver").alias("label")
+    """The chart's cars with the official winner's time and laps per race,
+    both from one ranking of the classification."""
+    ranked = ranked_finishers(race_results, n)
+    winner = ranked.where(F.col("rn") == 1).select(
+        "race_id", F.col("total_ms").alias("win_ms"), F.col("laps").alias("win_laps")
     )
+    cars = ranked.select("race_id", "no", "pos", surname("driver").alias("label"))
+    return cars.join(winner, "race_id", "inner")
 
 
 def lap_series(laps: DataFrame, race_results: DataFrame, n: int = 10) -> DataFrame:
@@ -82,12 +88,6 @@ def lap_series(laps: DataFrame, race_results: DataFrame, n: int = 10) -> DataFra
     )
 
 
-def _winner_constants(race_results: DataFrame) -> DataFrame:
-    return winner_pace(race_results).select(
-        "race_id", F.col("total_ms").alias("win_ms"), F.col("laps").alias("win_laps")
-    )
-
-
 def race_trace(laps: DataFrame, race_results: DataFrame, n: int = 10) -> DataFrame:
     """The race trace: for each top-``n`` car, the running gap in seconds to
     the official winner's average lap, ``sum(T / L - secs)`` over laps so far,
@@ -96,10 +96,9 @@ def race_trace(laps: DataFrame, race_results: DataFrame, n: int = 10) -> DataFra
     Computed as ``(idx * T - L * cum_ms) / (1000 * L)`` with an exact integer
     numerator.  A race whose winner has no time or no laps gives no rows.
     """
-    consts = _winner_constants(race_results).where(
+    cars = _chart_cars(race_results, n).where(
         F.col("win_ms").isNotNull() & F.col("win_laps").isNotNull() & (F.col("win_laps") != 0)
     )
-    cars = _chart_cars(race_results, n).join(consts, "race_id", "inner")
     s = _series(laps, cars)
     num = F.col("idx").cast("long") * F.col("win_ms") - F.col("win_laps").cast("long") * F.col("cum_ms")
     return s.select(
@@ -131,8 +130,7 @@ def fuel_adjusted_laps(laps: DataFrame, race_results: DataFrame, fuel: DataFrame
     In exact arithmetic, ``k * (L - idx)`` is ``eff_c * cons_c * (L - idx)``
     hundred-thousandths of a second.
     """
-    win = _winner_constants(race_results).select("race_id", "win_laps")
-    cars = _chart_cars(race_results, n).join(win, "race_id", "left").join(fuel_factor(fuel), "race_id", "left")
+    cars = _chart_cars(race_results, n).join(fuel_factor(fuel), "race_id", "left")
     s = _series(laps, cars)
     corr = F.coalesce(F.col("eff_c") * F.col("cons_c"), F.lit(0)) * (F.col("win_laps") - F.col("idx"))
     return s.select(
