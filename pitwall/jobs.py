@@ -304,7 +304,16 @@ def replace_races_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unparsed_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    return I.unparsed_sheets(_current_sheets(spark, root))
+    """Current sheets that yield no rows.  The current sheets are cached once
+    for the twelve extractions (otherwise each would scan the archive), and
+    the small report is written before the cache is released."""
+    out = fresh_dir(spark, "unparsed")
+    sheets = _current_sheets(spark, root).persist()
+    try:
+        I.unparsed_sheets(sheets).write.mode("overwrite").parquet(out)
+    finally:
+        sheets.unpersist()
+    return spark.read.parquet(out)
 
 
 # --- season ------------------------------------------------------------------
