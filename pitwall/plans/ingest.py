@@ -71,19 +71,39 @@ def staged_columns(name: str) -> list[str]:
     return cols if "session" in cols else cols + ["session"]
 
 
-def stage(sheets: DataFrame, staging_root: str, tables: list[str] | None = None) -> dict[str, DataFrame]:
-    """Extract each table from the current sheets and write it to
-    ``staging_root``; returns the staged tables (with ``session``)."""
+def stage(sheets: DataFrame, staging_root: str, tables: list[str] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Extract each table from the current sheets, write it to
+    ``staging_root`` and compute its per-unit row counts and validity.
+
+    Returns the staged tables (with ``session``) and the unit statistics
+    ``table, race_id, session, rows, bad``.  Tables are handled side by side
+    by a few driver threads; each thread's jobs read only its staged table.
+    """
     spark = sheets.sparkSession
 
-    def one(name: str) -> tuple[str, DataFrame]:
+    def one(name: str) -> tuple[str, DataFrame, DataFrame]:
         rows = EXTRACTORS[name](sheets).select(*staged_columns(name))
         path = table_path(staging_root, name)
         rows.write.mode("overwrite").parquet(path)
-        return name, spark.read.parquet(path)
+        staged = spark.read.parquet(path)
+        stats_path = table_path(staging_root, f"_units_{name}")
+        unit_stats(name, staged).write.mode("overwrite").parquet(stats_path)
+        return name, staged, spark.read.parquet(stats_path)
 
     with ThreadPoolExecutor(PARALLEL_TABLE_JOBS) as pool:
-        return dict(pool.map(one, tables or schemas.TYPED_TABLES))
+        done = list(pool.map(one, tables or schemas.TYPED_TABLES))
+    return {n: df for n, df, _ in done}, reduce(DataFrame.unionByName, [s for _, _, s in done])
+
+
+def unit_stats(name: str, staged: DataFrame) -> DataFrame:
+    """Rows per unit of one staged table and whether the unit breaks a row
+    rule or a key."""
+    counts = staged.groupBy("race_id", "session").agg(F.count(F.lit(1)).alias("rows"))
+    bad = bad_units({name: staged}).select("race_id", "session", F.lit(True).alias("_bad"))
+    return counts.join(bad, ["race_id", "session"], "left").select(
+        F.lit(name).alias("table"), "race_id", "session", "rows",
+        F.coalesce(F.col("_bad"), F.lit(False)).alias("bad"),
+    )
 
 
 def bad_units(staged: dict[str, DataFrame], keys: dict[str, list[list[str]]] | None = None) -> DataFrame:
@@ -104,27 +124,15 @@ def bad_units(staged: dict[str, DataFrame], keys: dict[str, list[list[str]]] | N
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def unit_report(units: DataFrame, staged: dict[str, DataFrame], races: DataFrame) -> DataFrame:
+def unit_report(units: DataFrame, stats: DataFrame, races: DataFrame) -> DataFrame:
     """One row per touched unit: extracted ``rows`` and ``status``:
     ``rejected`` (unknown race, or a broken row rule or key), ``empty`` (no
     rows) or ``loaded``."""
-    counts = reduce(
-        DataFrame.unionByName,
-        [
-            df.groupBy("race_id", "session").agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(n))
-            for n, df in staged.items()
-        ],
-    )
-    bad = bad_units(staged).withColumn("_bad", F.lit(True))
     known = races.select("race_id").distinct().withColumn("_known", F.lit(True))
-    j = (
-        units.join(counts, ["table", "race_id", "session"], "left")
-        .join(bad, ["table", "race_id", "session"], "left")
-        .join(known, "race_id", "left")
-    )
+    j = units.join(stats, ["table", "race_id", "session"], "left").join(known, "race_id", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
     status = (
-        F.when(F.col("_known").isNull() | F.col("_bad").isNotNull(), F.lit("rejected"))
+        F.when(F.col("_known").isNull() | F.coalesce(F.col("bad"), F.lit(False)), F.lit("rejected"))
         .when(rows == 0, F.lit("empty"))
         .otherwise(F.lit("loaded"))
     )
@@ -185,9 +193,9 @@ def ingest(
     sheets = sheets.persist()
     try:
         names = tables or schemas.TYPED_TABLES
-        staged = stage(sheets, staging_root, names)
+        staged, stats = stage(sheets, staging_root, names)
         units = touched_units(sheets).where(F.col("table").isin(names))
-        report = unit_report(units, staged, races)
+        report = unit_report(units, stats, races)
         report_path = table_path(staging_root, "_load_report")
         report.write.mode("overwrite").parquet(report_path)
         report = spark.read.parquet(report_path)

@@ -29,11 +29,14 @@ def read_table(
     """Scan a stored table, optionally keeping one race and/or one car.
 
     The equality filters reach the Parquet scan as pushed filters (and as
-    partition pruning on a table partitioned by race).
+    partition pruning on a table partitioned by race).  Columns come back
+    in declared order, also from a partitioned table.
     """
     schema = schemas.TABLES.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(table_path(root, name))
+    if schema is not None:
+        df = df.select(*schema.fieldNames())
     cond: Column | None = None
     if race_id is not None:
         cond = F.col("race_id") == race_id
@@ -43,19 +46,6 @@ def read_table(
     return df.where(cond) if cond is not None else df
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write a typed table partitioned by race (and session), one file per
-    partition, and return its path."""
-    parts = schemas.partition_columns(name) if name in schemas.TABLES else []
-    path = table_path(root, name)
-    w = df.repartition(*parts) if parts else df
-    writer = w.write.mode(mode)
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(path)
-    return path
-
-
 class Tables:
     """Lazy accessor for the stored tables under one root: ``t.lap_times``."""
 

@@ -100,3 +100,15 @@ def test_report_counts_match_extraction(spark, sf0001):
     counts = {r.table: r.n for r in loaded.collect()}
     assert counts["lap_times"] == jobs.extract_lap_times_job(spark, sf0001).count()
     assert rep.select("table", "race_id", "session").distinct().count() == rep.count()
+
+
+def test_import_twice_changes_nothing(spark):
+    store = fresh_dir(spark, "store")
+    docs = [("2031", "aaa", "race-analysis", LAPS_A), ("2031", "bbb", "race-analysis", LAPS_B),
+            ("2031", "aaa", "race-lap-chart", CHART_A)]
+    first = report_of(run(spark, store, docs, ["aaa-2031", "bbb-2031"]))
+    tables_once = {n: sorted(map(tuple, I.stored_table(spark, store, n).collect())) for n in ["drivers", "lap_times", "lap_chart"]}
+    second = report_of(run(spark, store, list(reversed(docs)), ["aaa-2031", "bbb-2031"]))
+    tables_twice = {n: sorted(map(tuple, I.stored_table(spark, store, n).collect())) for n in ["drivers", "lap_times", "lap_chart"]}
+    assert first == second
+    assert tables_once == tables_twice
