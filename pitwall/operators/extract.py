@@ -294,53 +294,68 @@ HISTORY_TITLE_RE = r"^\s*LAP\s+\d+"
 HISTORY_HEADING_RE = r"^\s*NO\s+GAP\s+TIME"
 # Each band starts at its NO heading; the first also takes any leading spaces.
 HISTORY_BAND_RE = r"(?:^\s*)?NO\b.*?(?=\bNO\b|$)"
-# The car number is a two-character field under the NO heading; the rest of
-# the cell is an optional gap (PIT, k LAP(S) or seconds) and the lap time.  A
-# gap of 100 s or more can touch the car number, and a gap can touch a long
-# lap time, so the fields are read by position first.
-HISTORY_REST_RE = rf"^(?:(PIT)|(\d+) LAPS?|(\d+\.\d{{3}}))?\s*({TIME_TOKEN})$"
-# Fallbacks on the trimmed cell: spaced fields, or a car touching a 3-digit gap.
-HISTORY_CELL_RE = rf"^(\d{{1,2}})(?:\s+(PIT)|\s+(\d+) LAPS?|\s+(\d+\.\d{{3}}))?\s+({TIME_TOKEN})$"
-HISTORY_FUSED_RE = rf"^(\d{{1,2}})(\d{{3}}\.\d{{3}})\s*({TIME_TOKEN})$"
+# A history cell is three right-aligned fields: car (2 characters), gap
+# (7: empty, PIT, "k LAP(S)" or seconds) and lap time (10).  A gap of 100 s or
+# more fills its field and touches the car number; an hour-long lap time
+# (h:mm:ss.fff) overflows its field, touches the gap and pushes the rest of
+# the line one column right.  Cells are therefore anchored on their lap time:
+# the nine characters before the time field are the car and the gap.  A sheet
+# printed with other field widths is read token by token instead, from the
+# band start to the lap time.
+HISTORY_TIME_RE = r"\d:\d\d:\d\d\.\d{3}|\d{1,2}:\d\d\.\d{3}"
+CAR_WIDTH, GAP_WIDTH, TIME_WIDTH = 2, 7, 10
+HISTORY_GAP_RE = r"^(?:PIT|\d+ LAPS?|\d+\.\d{3})?$"
+HISTORY_HEAD_RE = r"^(\d{1,2})(?:\s+(PIT|\d+ LAPS?|\d+\.\d{3}))?$"
+HISTORY_FUSED_HEAD_RE = r"^(\d{1,2})(\d{3}\.\d{3})$"
+
+
+def _band_of(offset: Column) -> Column:
+    return F.size(F.filter(F.col("_cuts"), lambda c: c <= offset)) - 1
 
 
 def extract_history(sheets: DataFrame) -> DataFrame:
-    """Lap rows of every race history chart: ``sheet_id, race_id, no, lap,
-    pit, time_ms``.  The printed gap is read and discarded, except that a
-    ``PIT`` gap marks a pit lap."""
+    """Lap rows of every race history chart: ``sheet_id, race_id, session,
+    no, lap, pit, time_ms``.  The printed gap is read and discarded, except
+    that a ``PIT`` gap marks a pit lap.  A cell belongs to the band (lap) in
+    which its car field starts."""
     lines = _lines(sheets, ["race-history"])
     line = F.col("line")
-    chunks = F.regexp_extract_all(line, F.lit(HISTORY_BAND_RE), 0)
-    bands = sheet_bands(
+    ctx = band_context(
         lines,
         is_title=line.rlike(HISTORY_TITLE_RE),
         labels=F.regexp_extract_all(line, F.lit(r"LAP\s+(\d+)"), 1),
         is_heading=line.rlike(HISTORY_HEADING_RE),
-        widths=F.transform(chunks, lambda c: F.length(c)),
-        open_last=True,
+        widths=F.transform(F.regexp_extract_all(line, F.lit(HISTORY_BAND_RE), 0), lambda c: F.length(c)),
     )
-    cell = F.col("cell")
-    car_field = F.trim(F.substring(cell, 1, 2))
-    rest = F.trim(F.substring(cell, 3, 1 << 20))
-    fixed = car_field.rlike(r"^\d{1,2}$") & rest.rlike(HISTORY_REST_RE)
-    trimmed = F.trim(cell)
-    spaced = trimmed.rlike(HISTORY_CELL_RE)
-    fused = trimmed.rlike(HISTORY_FUSED_RE)
-
-    def pick(fixed_value: Column, i_spaced: int, i_fused: int | None) -> Column:
-        b = F.regexp_extract(trimmed, HISTORY_FUSED_RE, i_fused) if i_fused else F.lit("")
-        return (
-            F.when(fixed, fixed_value)
-            .when(spaced, F.regexp_extract(trimmed, HISTORY_CELL_RE, i_spaced))
-            .when(fused, b)
-        )
-
-    return bands.where(fixed | spaced | fused).select(
+    times = ctx.select(
+        "sheet_id", "race_id", "session", "line", "_labels", "_cuts",
+        F.explode(located_matches(line, HISTORY_TIME_RE)).alias("t"),
+    )
+    # Fixed-width reading.
+    time_len = F.length("t.text")
+    field_start = F.col("t.start") + time_len - F.greatest(time_len, F.lit(TIME_WIDTH))
+    car_start = field_start - (CAR_WIDTH + GAP_WIDTH)
+    car_field = F.col("line").substr(car_start + 1, F.lit(CAR_WIDTH))
+    gap_field = F.trim(F.col("line").substr(car_start + 1 + CAR_WIDTH, F.lit(GAP_WIDTH)))
+    fixed = (car_start >= 0) & car_field.rlike(r"^[ \d]\d$") & gap_field.rlike(HISTORY_GAP_RE)
+    # Token reading: from the band start to the lap time.
+    time_band = _band_of(F.col("t.start"))
+    band_start = F.get(F.col("_cuts"), time_band)
+    seg = F.trim(F.col("line").substr(band_start + 1, F.col("t.start") - band_start))
+    spaced, fused = seg.rlike(HISTORY_HEAD_RE), seg.rlike(HISTORY_FUSED_HEAD_RE)
+    car = (
+        F.when(fixed, F.trim(car_field))
+        .when(spaced, F.regexp_extract(seg, HISTORY_HEAD_RE, 1))
+        .when(fused, F.regexp_extract(seg, HISTORY_FUSED_HEAD_RE, 1))
+    )
+    gap = F.when(fixed, gap_field).when(spaced, F.regexp_extract(seg, HISTORY_HEAD_RE, 2))
+    band = F.when(fixed, _band_of(car_start)).otherwise(time_band)
+    return times.where(fixed | spaced | fused).select(
         "sheet_id", "race_id", "session",
-        _int(pick(car_field, 1, 1)).alias("no"),
-        _int(F.col("label")).alias("lap"),
-        F.coalesce(pick(F.regexp_extract(rest, HISTORY_REST_RE, 1), 2, None) == "PIT", F.lit(False)).alias("pit"),
-        duration_ms(pick(F.regexp_extract(rest, HISTORY_REST_RE, 4), 5, 3)).alias("time_ms"),
+        _int(car).alias("no"),
+        _int(F.get(F.col("_labels"), band)).alias("lap"),
+        F.coalesce(gap == "PIT", F.lit(False)).alias("pit"),
+        duration_ms(F.col("t.text")).alias("time_ms"),
     ).where(F.col("no").isNotNull() & F.col("lap").isNotNull())
 
 

@@ -248,3 +248,20 @@ def test_reissued_races_match_stored_keys(spark, sf001, table, job, key):
     cols = STABLE.get(table, ex.columns)
     same = ex.select(*cols).intersect(stored.select(*cols)).count()
     assert same >= 0.95 * ex.select(*cols).distinct().count()
+
+
+def test_history_overflow_shifts_later_bands(spark):
+    # An hour-long lap overflows its field and pushes the next band one column right.
+    text = (
+        "LAP 48                    LAP 49\n\n"
+        "NO   GAP     TIME         NO   GAP     TIME\n"
+        "84 64.401  1:12.066       84 66.284  1:12.779\n"
+        "29104.6281:02:41.681       5511 LAPS  1:12.786\n"
+        " 5366.0831:08:20.072        5 6 LAPS  1:12.940\n"
+        "31    PIT  1:34.199       22  1 LAP  1:11.673\n"
+    )
+    got = rows(X.extract_history(sheets_of(spark, ("race-history", text))), "lap", "no", "pit", "time_ms")
+    assert got == [
+        (48, 5, False, 4100072), (48, 29, False, 3761681), (48, 31, True, 94199), (48, 84, False, 72066),
+        (49, 5, False, 72940), (49, 22, False, 71673), (49, 55, False, 72786), (49, 84, False, 72779),
+    ]
