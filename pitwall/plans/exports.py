@@ -92,6 +92,18 @@ def write_html_rows(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_export(df: DataFrame, path: str, fmt: str = "csv", header: bool = True) -> str:
+    """Write an export as ``csv`` (comma-separated, header by default),
+    ``list`` (pipe-separated) or ``html`` (table rows)."""
+    if fmt == "csv":
+        return write_csv(df, path, header=header)
+    if fmt == "list":
+        return write_csv(df, path, header=header, sep="|")
+    if fmt == "html":
+        return write_html_rows(df, path)
+    raise ValueError(f"unknown export format {fmt!r}; expected csv, list or html")
+
+
 def written_rows(spark, path: str) -> int:
     """Data rows of a CSV folder written with a header."""
     return spark.read.option("header", True).csv(path).count()

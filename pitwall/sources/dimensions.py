@@ -54,3 +54,17 @@ def load_dimensions(races: DataFrame, fuel: DataFrame) -> tuple[DataFrame, DataF
 
     report = counts("races", races, good_races).unionByName(counts("fuel", fuel, good_fuel))
     return good_races, good_fuel, report
+
+
+def read_dimension(spark, name: str, path: str, fmt: str = "parquet", header: bool = True) -> DataFrame:
+    """Read the ``races`` or ``fuel`` dimension from Parquet or CSV with its
+    declared schema (no inference, so a date or decimal column is never
+    guessed from the data)."""
+    if name not in ("races", "fuel"):
+        raise ValueError(f"unknown dimension {name!r}; expected 'races' or 'fuel'")
+    reader = spark.read.schema(schemas.TABLES[name])
+    if fmt == "csv":
+        return reader.option("header", header).option("mode", "PERMISSIVE").csv(path)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    raise ValueError(f"unknown format {fmt!r}; expected 'csv' or 'parquet'")

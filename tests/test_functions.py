@@ -58,3 +58,26 @@ def test_pipe_and_html_sinks(spark, tmp_path):
     EX.write_html_rows(df.orderBy("name"), str(tmp_path / "h"))
     html = [ln for f in sorted(glob.glob(str(tmp_path / "h" / "part-*"))) for ln in open(f).read().splitlines()]
     assert html == ["<tr><td>a&lt;b</td><td>1</td></tr>", "<tr><td>c&amp;d</td><td></td></tr>"]
+
+
+def test_read_dimension_csv(spark, tmp_path):
+    from pitwall.sources.dimensions import read_dimension
+
+    # Made-up race rows.
+    (tmp_path / "races.csv").write_text(
+        "race_id,rd,date,gp,location,start_time_local,start_time_gmt,lap_km,lap_mi,laps,fta\n"
+        "tst-2031,5,2031-05-11,Test,Somewhere,14:00,12:00,4.655,2.892,66,\n"
+    )
+    df = read_dimension(spark, "races", str(tmp_path / "races.csv"), fmt="csv")
+    r = df.first()
+    assert (r.race_id, r.rd, str(r.date), str(r.lap_km), r.fta) == ("tst-2031", 5, "2031-05-11", "4.655", None)
+
+
+def test_write_export_formats(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1)], "name string, n int")
+    for fmt in ["csv", "list", "html"]:
+        assert EX.write_export(df, str(tmp_path / fmt), fmt)
+    import pytest
+
+    with pytest.raises(ValueError):
+        EX.write_export(df, str(tmp_path / "x"), "xml")
