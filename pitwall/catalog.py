@@ -36,7 +36,6 @@ SHEET_KINDS = [
     ("race-lap-chart", "r", "R0", "RaceLapChart", "lap_chart"),
 ]
 
-KIND_SESSION = {k: s for k, s, _, _, _ in SHEET_KINDS}
 KIND_TABLE = {k: t for k, _, _, _, t in SHEET_KINDS}
 LAP_SHEET_KINDS = [k for k, _, _, _, t in SHEET_KINDS if t == "lap_times"]
 

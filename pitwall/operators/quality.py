@@ -39,7 +39,6 @@ CHECKED_KEYS = {
     "race_results": [["race_id", "no"], ["race_id", "pos"]],
 }
 
-VIOLATION_COLUMNS = ["table", "race_id", "session", "rule", "n"]
 
 
 def _session(df: DataFrame) -> Column:

@@ -46,14 +46,6 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable directory."""
-    folder = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused location under the work folder for one job's output."""
     base = work_dir(spark)

@@ -1,7 +1,6 @@
 """The streaming import: arrival order, batch splits, late older versions
 and restarts leave the same report as one batch import of the archive."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
