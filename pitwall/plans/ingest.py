@@ -52,6 +52,7 @@ PARALLEL_TABLE_JOBS = 4
 # Kind -> table routes; a lap-time sheet feeds the roster and the laps.
 ROUTES = sorted({(k, t) for k, t in KIND_TABLE.items()} | {(k, "drivers") for k in LAP_SHEET_KINDS})
 REPORT_COLUMNS = ["table", "race_id", "session", "rows", "status"]
+STATS_SCHEMA = "table string, race_id string, session string, rows long, bad boolean"
 
 
 def _routes(spark: SparkSession) -> DataFrame:
@@ -192,14 +193,27 @@ def ingest(
     spark = sheets.sparkSession
     sheets = sheets.persist()
     try:
-        names = tables or schemas.TYPED_TABLES
-        staged, stats = stage(sheets, staging_root, names)
-        units = touched_units(sheets).where(F.col("table").isin(names))
+        wanted = tables or schemas.TYPED_TABLES
+        # Only tables fed by the kinds present are extracted (at most 21
+        # distinct kinds come back to the driver).
+        kinds = {r.kind for r in sheets.select("kind").distinct().collect()}
+        fed = {t for k, t in ROUTES if k in kinds}
+        names = [n for n in wanted if n in fed]
+        if names:
+            staged, stats = stage(sheets, staging_root, names)
+            units = touched_units(sheets).where(F.col("table").isin(names))
+        else:
+            staged, stats = {}, spark.createDataFrame([], STATS_SCHEMA)
+            units = spark.createDataFrame([], "table string, race_id string, session string")
         report = unit_report(units, stats, races)
         report_path = table_path(staging_root, "_load_report")
         report.write.mode("overwrite").parquet(report_path)
         report = spark.read.parquet(report_path)
         load(staged, report, store_root, fresh)
+        if fresh:
+            for name in wanted:
+                if name not in staged:
+                    write_units(spark.createDataFrame([], schemas.TABLES[name]), store_root, name, fresh=True)
         return report.select(*REPORT_COLUMNS)
     finally:
         sheets.unpersist()
