@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import surname
+from pitwall.operators.laps import bucketed_running
 
 RESULT_COLUMNS = ["race_id", "pos", "no", "driver", "total_ms", "laps"]
 
@@ -54,16 +55,16 @@ def winner_pace(race_results: DataFrame) -> DataFrame:
 
 def _series(laps: DataFrame, cars: DataFrame) -> DataFrame:
     """Known lap times of the chosen cars, numbered 1.. in lap order (ties
-    by time), with the running total of milliseconds.
+    by time) as ``idx``, with the running total of milliseconds ``cum_ms``.
 
-    ``cars`` holds ``race_id, no, pos, driver`` and any per-race constants;
-    the join and the window share the ``race_id, no`` partitioning.
+    ``cars`` holds ``race_id, no, pos, label`` and any per-race constants.
+    The ordinal and the running total are computed in lap buckets, so one
+    car with a very long series is spread over several window partitions.
     """
     timed = laps.where(F.col("time_ms").isNotNull()).select("race_id", "no", "lap", "time_ms")
     j = timed.join(cars, ["race_id", "no"], "inner")
-    w = Window.partitionBy("race_id", "no").orderBy("lap", "time_ms")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return j.withColumn("idx", F.row_number().over(w)).withColumn("cum_ms", F.sum("time_ms").over(running))
+    r = bucketed_running(j, ["race_id", "no"], ["lap", "time_ms"], "time_ms")
+    return r.withColumnRenamed("run_n", "idx").withColumnRenamed("run_sum", "cum_ms")
 
 
 def _chart_cars(race_results: DataFrame, n: int) -> DataFrame:

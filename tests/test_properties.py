@@ -51,3 +51,24 @@ def test_other_races_do_not_change_results(spark, sf0001, sf001):
     laps = L.race_laps(s.race_history, s.lap_times).unionByName(extra)
     combined = P.race_trace(laps, s.race_results.unionByName(extra_results)).where(F.col("race_id").isin(ids))
     assert sorted(map(tuple, combined.collect())) == sorted(map(tuple, small.collect()))
+
+
+def test_bucketed_running_equals_one_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from pitwall.operators.laps import bucketed_running
+
+    rnd = random.Random(7)
+    # One very long made-up series (a hot key) and a short one, with repeated laps and nulls.
+    rows = [("hot-2031", 1, lap, rnd.choice([None, rnd.randint(-5000, 5000)])) for lap in range(1, 700) for _ in (0, 1)]
+    rows += [("oth-2031", 2, lap, rnd.randint(60000, 90000)) for lap in range(1, 40)]
+    df = spark.createDataFrame(rows, "race_id string, no int, lap int, v long")
+    for peers in (True, False):
+        got = bucketed_running(df, ["race_id", "no"], ["lap", "v"], "v", peers=peers, width=16)
+        w = Window.partitionBy("race_id", "no").orderBy("lap", "v")
+        frame = w.rangeBetween(Window.unboundedPreceding, 0) if peers else w.rowsBetween(Window.unboundedPreceding, 0)
+        n = F.count(F.lit(1)).over(frame) if peers else F.row_number().over(w)
+        want = df.select("*", F.sum("v").over(frame).alias("run_sum"), n.alias("run_n"))
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
