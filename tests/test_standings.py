@@ -4,7 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from conftest import assert_same, duck_rows
 from pitwall import jobs
+from pitwall.sql_text import sql_for
 from pitwall.operators.standings import championship_standings
 from pitwall.schemas import RACE_RESULTS, RACES
 
@@ -33,3 +37,9 @@ def test_two_race_season(spark):
     assert st[("bbb-2031", "driver", "D. DAMSON")] == (25, 43, 1, 1)
     assert st[("bbb-2031", "driver", "A. ALDER")] == (0, 25, 1, 2)
     assert st[("bbb-2031", "entrant", "Team North")] == (25, 43, 1, 1)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same(jobs.championship_standings_job(spark, root), duck_rows(root, sql_for("championship_standings")))
