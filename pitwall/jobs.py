@@ -25,6 +25,7 @@ from pitwall.operators import standings as ST
 from pitwall.plans import cascade as CA
 from pitwall.plans import exports as EX
 from pitwall.plans import ingest as I
+from pitwall.plans.concurrency import per_table
 from pitwall.session import fresh_dir
 from pitwall.sources import dimensions as DIM
 from pitwall.sources import documents as D
@@ -396,20 +397,23 @@ def export_all_datasets_job(spark: SparkSession, root: str) -> DataFrame:
     """Write all 11 named exports as CSV; report the data rows of each."""
     tables = _stored(spark, root, ["race_history", "lap_times", "drivers"])
     out = fresh_dir(spark, "exports")
-    counts = []
-    for name in EX.DATASETS:
+
+    def one(name: str) -> tuple[str, int]:
         path = EX.write_csv(EX.ordered(EX.export_dataset(tables, name), name), f"{out}/{name}")
-        counts.append((name, EX.written_rows(spark, path)))
-    return spark.createDataFrame(counts, "dataset string, rows long")
+        return name, EX.written_rows(spark, path)
+
+    return spark.createDataFrame(per_table(one, EX.DATASETS), "dataset string, rows long")
 
 
 def dump_tables_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """Dump every stored table to CSV with a header; report row counts."""
     out = fresh_dir(spark, "dump")
-    counts = []
-    for name, df in _stored(spark, root, STORED_TABLES).items():
-        counts.append((name, EX.written_rows(spark, EX.write_csv(df, f"{out}/{name}"))))
-    return spark.createDataFrame(counts, "table string, rows long")
+
+    def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
+        return name, EX.written_rows(spark, EX.write_csv(df, f"{out}/{name}"))
+
+    return spark.createDataFrame(per_table(one, list(_stored(spark, root, STORED_TABLES).items())), "table string, rows long")
 
 
 def lap_crosstab_job(spark: SparkSession, root: str) -> DataFrame:

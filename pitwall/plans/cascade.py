@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.quality import check_keys, drop_races, rekey_races
+from pitwall.plans.concurrency import per_table
 from pitwall.sources.tables import table_path
 
 
@@ -22,12 +23,15 @@ def drop_cascade(tables: dict[str, DataFrame], races: DataFrame | Column, out_ro
     ``race_id`` or a condition) to ``out_root``; report ``table, removed,
     kept``."""
     spark = next(iter(tables.values())).sparkSession
-    report = []
-    for name, df in tables.items():
+
+    def one(item: tuple[str, DataFrame]) -> tuple[str, int, int]:
+        name, df = item
         path = table_path(out_root, name)
         drop_races(df, races).write.mode("overwrite").parquet(path)
         kept = _count(spark, path)
-        report.append((name, df.count() - kept, kept))
+        return name, df.count() - kept, kept
+
+    report = per_table(one, list(tables.items()))
     return spark.createDataFrame(report, "table string, removed long, kept long")
 
 
@@ -37,14 +41,17 @@ def rekey_cascade(tables: dict[str, DataFrame], mapping: DataFrame, out_root: st
     key check of the result (a re-key must not merge two races)."""
     spark = next(iter(tables.values())).sparkSession
     m = mapping.select("race_id", "new_race_id").distinct()
-    report = []
-    written = {}
-    for name, df in tables.items():
+    hits = m.select("race_id", F.lit(True).alias("_hit"))
+
+    def one(item: tuple[str, DataFrame]) -> tuple[str, int, DataFrame]:
+        name, df = item
         path = table_path(out_root, name)
-        flagged = df.join(m.select("race_id", F.lit(True).alias("_hit")), "race_id", "left")
         rekey_races(df, m).write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
-        rekeyed = flagged.where(F.col("_hit")).count()
-        report.append((name, rekeyed, written[name].count()))
-    keys = check_keys(written)
+        written = spark.read.parquet(path)
+        rekeyed = df.join(hits, "race_id", "left").where(F.col("_hit")).count()
+        return name, rekeyed, written
+
+    done = per_table(one, list(tables.items()))
+    report = [(name, rekeyed, written.count()) for name, rekeyed, written in done]
+    keys = check_keys({name: written for name, _, written in done})
     return spark.createDataFrame(report, "table string, rekeyed long, rows long"), keys

@@ -17,7 +17,6 @@ The store is a folder of Parquet tables partitioned by ``race_id`` (and
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from pitwall import schemas
 from pitwall.catalog import KIND_TABLE, LAP_SHEET_KINDS
 from pitwall.operators import extract as X
 from pitwall.operators import quality as Q
+from pitwall.plans.concurrency import per_table
 from pitwall.sources.tables import read_table, table_path
 
 EXTRACTORS = {
@@ -45,10 +45,6 @@ EXTRACTORS = {
     "best_sectors": X.extract_best_sectors,
 }
 
-# Independent table jobs (one extraction or one table write each) are
-# submitted from a few driver threads so their stages share the cluster.
-PARALLEL_TABLE_JOBS = 4
-
 # Kind -> table routes; a lap-time sheet feeds the roster and the laps.
 ROUTES = sorted({(k, t) for k, t in KIND_TABLE.items()} | {(k, "drivers") for k in LAP_SHEET_KINDS})
 REPORT_COLUMNS = ["table", "race_id", "session", "rows", "status"]
@@ -91,8 +87,7 @@ def stage(sheets: DataFrame, staging_root: str, tables: list[str] | None = None)
         unit_stats(name, staged).write.mode("overwrite").parquet(stats_path)
         return name, staged, spark.read.parquet(stats_path)
 
-    with ThreadPoolExecutor(PARALLEL_TABLE_JOBS) as pool:
-        done = list(pool.map(one, tables or schemas.TYPED_TABLES))
+    done = per_table(one, tables or schemas.TYPED_TABLES)
     return {n: df for n, df, _ in done}, reduce(DataFrame.unionByName, [s for _, _, s in done])
 
 
@@ -168,15 +163,13 @@ def load(staged: dict[str, DataFrame], report: DataFrame, store_root: str, fresh
     names = [n for n in schemas.TYPED_TABLES if n in staged]
     if "drivers" in names:
         one("drivers")
-    with ThreadPoolExecutor(PARALLEL_TABLE_JOBS) as pool:
-        list(pool.map(one, [n for n in names if n != "drivers"]))
+    per_table(one, [n for n in names if n != "drivers"])
 
 
 def seed_store(tables: dict[str, DataFrame], store_root: str) -> None:
     """Copy existing tables into a new partitioned store (one-time migration
     of unpartitioned tables; later imports only touch the units they load)."""
-    with ThreadPoolExecutor(PARALLEL_TABLE_JOBS) as pool:
-        list(pool.map(lambda item: write_units(item[1], store_root, item[0], fresh=True), tables.items()))
+    per_table(lambda item: write_units(item[1], store_root, item[0], fresh=True), list(tables.items()))
 
 
 def ingest(
