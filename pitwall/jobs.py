@@ -47,56 +47,69 @@ def _race_laps(t: Tables) -> DataFrame:
 
 
 def race_laps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every race lap: lap 1 from the history chart, later laps from the race lap sheet."""
     return _race_laps(Tables(spark, root))
 
 
 def lap_seconds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every race lap with its time in seconds."""
     return L.lap_seconds(_race_laps(Tables(spark, root)))
 
 
 def lap_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every race lap with its time as a fraction of a day."""
     return L.lap_days(_race_laps(Tables(spark, root)))
 
 
 def car_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per race and car: lap count, total, mean and fastest lap in seconds."""
     return L.car_totals(_race_laps(Tables(spark, root)))
 
 
 def car_totals_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-car totals as fractions of a day."""
     return L.car_totals_days(_race_laps(Tables(spark, root)))
 
 
 def car_totals_hms_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-car totals as hh:mm:ss.fff text."""
     return L.car_totals_hms(_race_laps(Tables(spark, root)))
 
 
 def scaled_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per race and car, race-sheet laps after lap 1 and their summed seconds over a constant."""
     return L.scaled_totals(Tables(spark, root).lap_times, SCALED_TOTAL_DIVISOR)
 
 
 def pace_leader_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per race, the car with most laps in least lap time, with its rounded mean lap."""
     return L.pace_leader(_race_laps(Tables(spark, root)))
 
 
 def lap_delta_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every race lap against the pace leader's mean lap, in seconds (positive is faster)."""
     return L.lap_delta(_race_laps(Tables(spark, root)))
 
 
 def cumulative_delta_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running lap delta per car, lap by lap."""
     return L.cumulative_delta(_race_laps(Tables(spark, root)))
 
 
 def lap_positions_job(spark: SparkSession, root: str) -> DataFrame:
+    """History lap times next to the running position at the end of each lap."""
     t = Tables(spark, root)
     return L.lap_positions(t.race_history, t.lap_chart)
 
 
 def with_driver_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """The running order with each car's race-roster driver name."""
     t = Tables(spark, root)
     return L.with_driver_names(t.lap_chart.select("race_id", "no", "lap", "pos"), t.drivers)
 
 
 def lap_sum_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Official race time of each car against the sum of its recorded laps."""
     t = Tables(spark, root)
     return L.lap_sum_check(_race_laps(t), t.race_results)
 
@@ -105,33 +118,40 @@ def lap_sum_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classified_job(spark: SparkSession, root: str) -> DataFrame:
+    """The classified finishers of every race."""
     return P.classified(Tables(spark, root).race_results)
 
 
 def top_finishers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten classified finishers of every race."""
     return P.top_finishers(Tables(spark, root).race_results, TOP_N)
 
 
 def winner_pace_job(spark: SparkSession, root: str) -> DataFrame:
+    """The official winner of every race and the winner's average lap."""
     return P.winner_pace(Tables(spark, root).race_results)
 
 
 def lap_series_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lap times of each race's top ten, labelled by surname, for charts."""
     t = Tables(spark, root)
     return P.lap_series(_race_laps(t), t.race_results, TOP_N)
 
 
 def race_trace_job(spark: SparkSession, root: str) -> DataFrame:
+    """The race trace: each top-ten car's running gap to the winner's average lap."""
     t = Tables(spark, root)
     return P.race_trace(_race_laps(t), t.race_results, TOP_N)
 
 
 def fuel_adjusted_laps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Top-ten lap times corrected for the fuel still on board."""
     t = Tables(spark, root)
     return P.fuel_adjusted_laps(_race_laps(t), t.race_results, t.fuel, TOP_N)
 
 
 def race_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """One line per race: winner, race time, podium and fastest lap."""
     t = Tables(spark, root)
     return P.race_summary(t.race_results, t.races)
 
@@ -146,15 +166,18 @@ def _current_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    """The current catalogued sheets of the archive."""
     return _current_sheets(spark, root)
 
 
 def select_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current sheets of the third-practice and qualifying group."""
     cur = S.select_sheets(_current_sheets(spark, root), group=SHEET_GROUP)
     return cur.select("sheet_id", "race_id", "kind", "session", "path")
 
 
 def sheet_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every current sheet split into numbered pages and lines."""
     return X.sheet_lines(_current_sheets(spark, root)).select("race_id", "kind", "page", "line_no", "line")
 
 
@@ -189,54 +212,67 @@ def _extract(spark: SparkSession, root: str, fn, table: str) -> DataFrame:
 
 
 def extract_lap_times_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lap rows of every lap-time sheet."""
     return _extract(spark, root, X.extract_lap_times, "lap_times")
 
 
 def extract_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Session rosters from the title lines of every lap-time sheet."""
     return _extract(spark, root, X.extract_drivers, "drivers")
 
 
 def extract_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lap rows of every race history chart."""
     return _extract(spark, root, X.extract_history, "race_history")
 
 
 def extract_lap_chart_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running positions of every race lap chart."""
     return _extract(spark, root, X.extract_lap_chart, "lap_chart")
 
 
 def extract_grid_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every provisional starting grid."""
     return _extract(spark, root, X.extract_grid, "grid")
 
 
 def extract_practice_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every practice classification."""
     return _extract(spark, root, X.extract_practice_results, "practice_results")
 
 
 def extract_fastest_laps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every race fastest-laps sheet."""
     return _extract(spark, root, X.extract_fastest_laps, "fastest_laps")
 
 
 def extract_qualifying_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per car of every qualifying classification."""
     return _extract(spark, root, X.extract_qualifying_results, "qualifying_results")
 
 
 def extract_race_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every race classification."""
     return _extract(spark, root, X.extract_race_results, "race_results")
 
 
 def extract_pit_stops_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stop of every pit stop summary."""
     return _extract(spark, root, X.extract_pit_stops, "pit_stops")
 
 
 def extract_speed_traps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked rows of every speed-trap sheet."""
     return _extract(spark, root, X.extract_speed_traps, "speed_traps")
 
 
 def extract_max_speeds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every maximum-speeds sheet, one row per trap, position and car."""
     return _extract(spark, root, X.extract_max_speeds, "max_speeds")
 
 
 def extract_best_sectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every best-sector sheet, one row per sector, position and car."""
     return _extract(spark, root, X.extract_best_sectors, "best_sectors")
 
 
@@ -251,14 +287,17 @@ def _stored(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataF
 
 
 def check_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows that break required-column or range rules."""
     return Q.check_rows(_stored(spark, root, ["drivers", "lap_times", "race_history", "lap_chart", "race_results"]))
 
 
 def check_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate primary and unique keys of the stored tables."""
     return Q.check_keys(_stored(spark, root, ["races", "fuel", "drivers", "lap_times", "lap_chart", "race_results"]))
 
 
 def check_parents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of unknown races and lap rows of cars missing from the roster."""
     return Q.check_parents(_stored(spark, root, STORED_TABLES))
 
 
@@ -325,18 +364,22 @@ AS_OF_DATES = ["2015-01-01", "2020-06-15", "2030-12-31"]
 
 
 def race_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Race keys split into venue code and season, with round and event name."""
     return SN.race_keys(Tables(spark, root).races)
 
 
 def season_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 2020 calendar with start times shown in Europe/London, by round."""
     return SN.season_calendar(Tables(spark, root).races, CALENDAR_SEASON, CALENDAR_ZONE).orderBy("rd")
 
 
 def race_info_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chart header per race: round, date, epoch seconds and title."""
     return SN.race_info(Tables(spark, root).races)
 
 
 def current_race_job(spark: SparkSession, root: str) -> DataFrame:
+    """The race whose weekend is current on each of three dates."""
     return SN.current_race(Tables(spark, root).races, SN.as_of_dates(spark, AS_OF_DATES))
 
 
@@ -347,6 +390,7 @@ READ_TABLE_CAR = 1
 
 
 def read_schedule_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched season schedules flattened to one row per race."""
     return SC.read_schedule(Tables(spark, root).schedule_feed)
 
 
@@ -362,6 +406,7 @@ def load_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_race_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The lap-sheet rows of car 1 in every race."""
     return read_table(spark, root, READ_TABLE_NAME, no=READ_TABLE_CAR)
 
 
@@ -380,15 +425,18 @@ def _export(spark: SparkSession, df: DataFrame, name: str, dataset: str) -> Data
 
 
 def export_race_laps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every race lap as CSV (pit flag and formatted time); returns the rows."""
     return _export(spark, EX.race_laps_export(_race_laps(Tables(spark, root))), "export-race-laps", "race-laps")
 
 
 def export_session_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The qualifying rosters as CSV; returns the rows."""
     df = EX.session_drivers_export(Tables(spark, root).drivers, EXPORT_DRIVERS_SESSION)
     return _export(spark, df, "export-drivers", "qualifying-drivers")
 
 
 def export_session_laps_job(spark: SparkSession, root: str) -> DataFrame:
+    """First-practice lap-sheet rows as CSV; returns the rows."""
     df = EX.session_laps_export(Tables(spark, root).lap_times, EXPORT_LAPS_SESSION)
     return _export(spark, df, "export-laps", "session1-laps")
 
@@ -417,10 +465,12 @@ def dump_tables_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lap_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per race and lap, one formatted lap-time column per car."""
     return EX.export_dataset(_stored(spark, root, ["race_history", "lap_times", "drivers"]), "race-laps-xtab")
 
 
 def delta_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
+    """The running lap delta in crosstab shape, one column per car."""
     return L.delta_crosstab(_race_laps(Tables(spark, root)))
 
 
@@ -447,15 +497,18 @@ def rekey_cascade_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def doc_links_job(spark: SparkSession, root: str) -> DataFrame:
+    """Timing-document names linked from the crawled event pages."""
     return D.doc_links(Tables(spark, root).event_pages)
 
 
 def doc_manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued documents to fetch per race, newest version, with URL and archive path."""
     t = Tables(spark, root)
     return D.doc_manifest(t.event_pages, t.races)
 
 
 def pending_docs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest documents not yet in the sheet archive."""
     t = Tables(spark, root)
     return D.pending_docs(D.doc_manifest(t.event_pages, t.races), t.sheets)
 
@@ -466,6 +519,7 @@ PDF_FOLDER = "pdf"
 
 
 def championship_standings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Driver and entrant standings after every race of each season."""
     t = Tables(spark, root)
     return ST.championship_standings(t.race_results, t.races)
 
