@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A duration as printed on a sheet: [[h:]m]m:ss.fff, or ss.fff; the fraction
 # has 1-3 digits.  A token without a fraction is a clock time, not a duration.
-DURATION_RE = r"^(?:(?:(\d+):)?(\d{1,2}):)?(\d{1,2})\.(\d{1,3})$"
+DURATION_RE = r"^(?:(?:(\d{1,3}):)?(\d{1,2}):)?(\d{1,2})\.(\d{1,3})$"
 # A clock time of day: h:mm:ss or hh:mm:ss.
 CLOCK_RE = r"^\d{1,2}:\d\d:\d\d$"
 
@@ -144,7 +144,7 @@ def seconds_ms(c: Column | str) -> Column:
     t = F.trim(_col(c))
     whole = F.regexp_extract(t, SECONDS_RE, 1)
     frac = F.rpad(F.regexp_extract(t, SECONDS_RE, 2), 3, "0")
-    return F.when(t.rlike(SECONDS_RE), F.concat(whole, frac).cast("long"))
+    return F.when(t.rlike(SECONDS_RE), F.concat(whole, frac).try_cast("long"))
 
 
 def nonempty(c: Column) -> Column:

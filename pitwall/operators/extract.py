@@ -373,7 +373,7 @@ def extract_lap_chart(sheets: DataFrame) -> DataFrame:
     cars = F.filter(F.split(F.trim(rest), r"\s+"), lambda x: x.rlike(r"^\d{1,2}$"))
     return lines.select(
         "sheet_id", "race_id", "session",
-        F.regexp_extract("line", LAP_CHART_RE, 1).cast("int").alias("lap"),
+        F.regexp_extract("line", LAP_CHART_RE, 1).try_cast("int").alias("lap"),
         F.posexplode(cars).alias("_i", "_no"),
     ).select(
         "sheet_id", "race_id", "session", F.col("_no").cast("int").alias("no"), "lap", (F.col("_i") + 1).cast("int").alias("pos")

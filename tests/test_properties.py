@@ -72,3 +72,11 @@ def test_bucketed_running_equals_one_window(spark):
         n = F.count(F.lit(1)).over(frame) if peers else F.row_number().over(w)
         want = df.select("*", F.sum("v").over(frame).alias("run_sum"), n.alias("run_n"))
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789:. PDNFSa", max_size=14), min_size=1, max_size=100))
+def test_duration_parse_never_fails(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(duration_ms("t").alias("ms")).collect()
+    assert all(r.ms is None or r.ms >= 0 for r in got)
