@@ -53,11 +53,19 @@ def current_versions(sheets: DataFrame, key: str = "path") -> DataFrame:
     return sheets.join(winners.select("sheet_id"), "sheet_id", "left_semi")
 
 
-def read_sheets(sheets: DataFrame) -> DataFrame:
+def read_sheets(sheets: DataFrame, race_id: str | None = None) -> DataFrame:
     """The current catalogued sheets: ``sheet_id, race_id, season, kind,
     session, path, text, modified_at``.  Uncatalogued kinds and malformed
-    paths are dropped; empty texts are kept (they are reported, not lost)."""
+    paths are dropped; empty texts are kept (they are reported, not lost).
+
+    With ``race_id`` only that race's sheets are read: the filter is a
+    prefix of the archive path, which reaches the Parquet scan as a pushed
+    filter instead of being applied after parsing every path.
+    """
     spark = sheets.sparkSession
+    if race_id is not None:
+        code, _, season = race_id.partition("-")
+        sheets = sheets.where(F.col("path").startswith(f"{season}/{code}/"))
     cat = F.broadcast(catalog_df(spark).select("kind", "session"))
     parsed = parse_paths(sheets).join(cat, "kind", "inner")
     cur = current_versions(parsed)

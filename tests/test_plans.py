@@ -41,3 +41,15 @@ def test_race_filter_prunes_partitions(spark, sf0001):
 def test_running_sums_are_partitioned_by_race_and_car(spark, sf0001):
     plan = plan_of(jobs.race_trace_job(spark, sf0001))
     assert "windowspecdefinition(race_id" in plan and "SinglePartition" not in plan
+
+
+def test_one_race_of_the_archive_is_a_pushed_filter(spark, sf0001):
+    from pitwall.sources.sheets import read_sheets
+
+    t = jobs.Tables(spark, sf0001)
+    race = t.races.first().race_id
+    df = read_sheets(t.sheets, race_id=race)
+    code, season = race.split("-")
+    assert f"StringStartsWith(path,{season}/{code}/)" in plan_of(df)
+    assert {r.race_id for r in df.collect()} == {race}
+    assert df.count() == jobs.read_sheets_job(spark, sf0001).where(f"race_id = '{race}'").count()
