@@ -112,3 +112,17 @@ def test_import_twice_changes_nothing(spark):
     tables_twice = {n: sorted(map(tuple, I.stored_table(spark, store, n).collect())) for n in ["drivers", "lap_times", "lap_chart"]}
     assert first == second
     assert tables_once == tables_twice
+
+
+def test_analyses_read_a_partitioned_store(spark, sf0001):
+    from pitwall import jobs
+
+    store = fresh_dir(spark, "store")
+    t = jobs.Tables(spark, sf0001)
+    I.seed_store({n: t.get(n) for n in ["race_history", "lap_times", "race_results", "drivers", "lap_chart"]}, store)
+    for name in ["race_trace", "cumulative_delta", "lap_positions", "with_driver_names"]:
+        job = getattr(jobs, f"{name}_job")
+        flat = sorted(map(tuple, job(spark, sf0001).collect()), key=str)
+        # The store has no races/fuel tables; these analyses do not need them.
+        stored = sorted(map(tuple, job(spark, store).collect()), key=str)
+        assert stored == flat, name
