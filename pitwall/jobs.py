@@ -531,14 +531,17 @@ def sheet_bands_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _no_decoder(content: bytes) -> str:
-    raise RuntimeError("no PDF decoder configured")
+def pdfs_to_sheets_job(spark: SparkSession, root: str, convert=None) -> DataFrame:
+    """Convert the PDF behind every current catalogued sheet path found under
+    ``<root>/pdf``; missing files and failed conversions carry an error.
+    Without a ``convert`` function every present file reports that no
+    decoder is configured."""
 
+    def no_decoder(content: bytes) -> str:
+        raise RuntimeError("no PDF decoder configured")
 
-def pdfs_to_sheets_job(spark: SparkSession, root: str, convert=_no_decoder) -> DataFrame:
-    """Convert the PDF behind every current catalogued sheet path found under
-    ``<root>/pdf``; missing files and failed conversions carry an error."""
-    return S.pdf_archive_text(spark, _current_sheets(spark, root), f"{root.rstrip('/')}/{PDF_FOLDER}", convert)
+    folder = f"{root.rstrip('/')}/{PDF_FOLDER}"
+    return S.pdf_archive_text(spark, _current_sheets(spark, root), folder, convert or no_decoder)
 
 
 def sheet_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
