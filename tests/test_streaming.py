@@ -45,3 +45,20 @@ def test_stream_equals_batch_import(spark, sf0001):
     batch = report_rows(jobs.rebuild_race_tables_job(spark, sf0001))
     assert first == batch
     assert again == batch
+
+
+def test_stream_writes_the_same_tables_as_one_import(spark, sf0001):
+    from pitwall.plans import ingest as I
+    from pitwall.sources.sheets import read_sheets
+
+    t = jobs.Tables(spark, sf0001)
+    src = fresh_dir(spark, "arrivals")
+    write_arrivals(spark, t.sheets, src, 4)
+    out = fresh_dir(spark, "stream")
+    run_stream(spark, src, t.races, out)
+    batch = fresh_dir(spark, "batch")
+    I.ingest(read_sheets(t.sheets), t.races, f"{batch}/store", f"{batch}/staging", fresh=True)
+    for name in ["drivers", "lap_times", "race_history", "race_results", "max_speeds"]:
+        streamed = sorted(map(tuple, I.stored_table(spark, f"{out}/store", name).collect()), key=str)
+        once = sorted(map(tuple, I.stored_table(spark, f"{batch}/store", name).collect()), key=str)
+        assert streamed == once, name
