@@ -8,6 +8,7 @@ larger ``sheet_id``) is the current one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -175,8 +176,9 @@ def pdf_archive_text(spark: SparkSession, sheets: DataFrame, archive_root: str,
             .load(root)
             .select(F.regexp_replace("path", r"^.*?" + root.replace("/", r"\/") + "/", "").alias("path"), "content")
         )
-    except Exception as e:  # an absent archive folder means no file is there
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+    except AnalysisException as e:
+        # An absent archive folder means no file is there.
+        if e.getCondition() != "PATH_NOT_FOUND":
             raise
         files = spark.createDataFrame([], "path string, content binary")
     present = files.join(wanted, "path", "left_semi")
