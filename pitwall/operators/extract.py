@@ -23,6 +23,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.catalog import LAP_SHEET_KINDS
 from pitwall.functions.columns import duration_ms, is_clock, nonempty, seconds_ms
 from pitwall.functions.patterns import (
     CLOCK,
@@ -217,7 +218,6 @@ def located_matches(line: Column, pattern: str, groups: int = 0) -> Column:
 
 # --- lap-time sheets ---------------------------------------------------------
 
-LAP_SHEET_KINDS = ["session1-times", "session2-times", "session3-times", "qualifying-times", "race-analysis"]
 TITLE_RE = rf"^\s*{NUM} {DRIVER}"
 TITLE_CAR_RE = rf"({NUM}) ({DRIVER})"
 LAP_HEADING_RE = r"^\s*(?:LAP|NO)\s+TIME\b"

@@ -2,11 +2,13 @@
 
 The unit of replacement is one (table, race, session).  An import
 
-1. extracts every table from the current sheets and writes the rows to a
-   staging folder (one Spark job per table; the write also cuts the
-   lineage, so validation and loading never re-run the extraction),
+1. extracts each table fed by the kinds of the given sheets and writes the
+   rows to a staging folder (one Spark job per table, a few tables side by
+   side; the write also cuts the lineage, so validation and loading never
+   re-run the extraction),
 2. validates each unit: its race must be known and its rows must pass the
-   row rules and key checks of :mod:`pitwall.operators.quality`,
+   row rules and key checks of :mod:`pitwall.operators.quality` (computed
+   per table right after staging),
 3. replaces the loaded units in the store with a dynamic partition
    overwrite, rosters before laps.  Empty and rejected units keep their
    old rows, nothing cascades, and a rejected unit never stops the others.
