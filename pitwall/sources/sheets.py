@@ -162,9 +162,11 @@ def pdf_archive_text(spark: SparkSession, sheets: DataFrame, archive_root: str,
     """Convert the PDF behind every current catalogued sheet path.
 
     ``archive_root`` holds the PDFs at their archive paths; a sheet whose
-    file is missing gets the error ``file not found``.  Returns ``path,
-    text, error``.  The archive folder is listed once; only files whose path
-    is wanted reach the converter.
+    file is missing gets the error ``file not found``.  Returns ``sheet_id,
+    path, text, modified_at, error`` (the file's time and a hash of path and
+    time as id), so converted rows without an error are archive rows that
+    :func:`read_sheets` takes as they are.  The archive folder is listed
+    once; only files whose path is wanted reach the converter.
     """
     wanted = sheets.select("path").distinct()
     root = archive_root.rstrip("/")
@@ -174,16 +176,29 @@ def pdf_archive_text(spark: SparkSession, sheets: DataFrame, archive_root: str,
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.pdf")
             .load(root)
-            .select(F.regexp_replace("path", r"^.*?" + root.replace("/", r"\/") + "/", "").alias("path"), "content")
+            .select(
+                F.regexp_replace("path", r"^.*?" + root.replace("/", r"\/") + "/", "").alias("path"),
+                "content",
+                F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            )
         )
     except AnalysisException as e:
         # An absent archive folder means no file is there.
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        files = spark.createDataFrame([], "path string, content binary")
+        files = spark.createDataFrame([], "path string, content binary, modified_at timestamp_ntz")
     present = files.join(wanted, "path", "left_semi")
-    converted = pdfs_to_sheets(present, convert).select("path", "text", "error")
+    times = present.select("path", "modified_at")
+    converted = (
+        pdfs_to_sheets(present, convert)
+        .join(times, "path", "left")
+        .select(
+            F.xxhash64("path", F.col("modified_at").cast("string")).alias("sheet_id"),
+            "path", "text", "modified_at", "error",
+        )
+    )
     missing = wanted.join(files.select("path"), "path", "left_anti").select(
-        "path", F.lit(None).cast("string").alias("text"), F.lit("file not found").alias("error")
+        F.lit(None).cast("long").alias("sheet_id"), "path", F.lit(None).cast("string").alias("text"),
+        F.lit(None).cast("timestamp_ntz").alias("modified_at"), F.lit("file not found").alias("error"),
     )
     return converted.unionByName(missing)

@@ -32,6 +32,9 @@ def test_pdf_conversion_reports_errors(spark, tmp_path):
     assert got["2031/tst/tst-race-trap.pdf"] == (" 1    7 A. ALDER      318.4   14:02:50\n", None)
     assert got["2031/tst/tst-race-grid.pdf"][0] is None and "not a test document" in got["2031/tst/tst-race-grid.pdf"][1]
     assert got["2031/tst/tst-race-laps.pdf"] == (None, "file not found")
+    converted = pdf_archive_text(spark, sheets, str(tmp_path / "pdf"), fake_decoder).where("error is null")
+    again = read_sheets(converted.select("sheet_id", "path", "text", "modified_at"))
+    assert [(r.race_id, r.kind) for r in again.collect()] == [("tst-2031", "race-trap")]
 
 
 def test_pdf_job_without_archive(spark, sf0001):
