@@ -380,7 +380,7 @@ def race_info_job(spark: SparkSession, root: str) -> DataFrame:
 
 def current_race_job(spark: SparkSession, root: str) -> DataFrame:
     """The race whose weekend is current on each of three dates."""
-    return SN.current_race(Tables(spark, root).races, SN.as_of_dates(spark, AS_OF_DATES))
+    return SN.current_race(Tables(spark, root).races, AS_OF_DATES)
 
 
 # --- sources -----------------------------------------------------------------

@@ -66,17 +66,18 @@ def as_of_dates(spark: SparkSession, dates: list[dt.date | str]) -> DataFrame:
     return spark.createDataFrame(vals, "as_of date")
 
 
-def current_race(races: DataFrame, dates: DataFrame) -> DataFrame:
-    """As-of lookup: for each ``as_of`` date, the races on the latest race
+def current_race(races: DataFrame, as_of: list[dt.date | str]) -> DataFrame:
+    """As-of lookup: for each date in ``as_of``, the races on the latest race
     date whose weekend has begun by then; before any weekend, the races on
     the earliest date.  Columns ``as_of, rd, id, season, page``.
 
     Races are first reduced to distinct (date, weekend start) pairs.  The
     lookup joins them to the dates on ``weekend_start <= as_of`` and takes
-    the maximum per date: the dates are a caller-supplied list and are
-    broadcast, the races side is scanned once.  The fallback is a scalar
-    subquery.
+    the maximum per date: the dates are the caller's list (so their size is
+    known) and are broadcast; the races side is scanned once.  The fallback
+    is a scalar subquery.
     """
+    dates = as_of_dates(races.sparkSession, as_of)
     r = weekend_start(races)
     starts = r.select("date", "weekend_start").distinct()
     latest = (

@@ -32,7 +32,7 @@ def races(spark):
 
 
 def test_current_race_cases(spark):
-    dates = SN.as_of_dates(spark, ["2031-01-01", "2031-05-21", "2031-05-22", "2031-12-31"])
+    dates = ["2031-01-01", "2031-05-21", "2031-05-22", "2031-12-31"]
     got = sorted((str(r.as_of), r.id) for r in SN.current_race(races(spark), dates).collect())
     assert got == [("2031-01-01", "spa"), ("2031-05-21", "spa"), ("2031-05-22", "mon"), ("2031-12-31", "gbr")]
 
