@@ -8,12 +8,15 @@ functions.  Lines that do not have the expected layout are skipped.  Every
 result carries ``sheet_id`` so a caller can tell which document produced
 which rows (and which produced none).
 
-Side-by-side layouts (lap-time sheets and the history chart) are unfolded
-with :func:`sheet_bands`: a title line labels the bands, the next heading
-line fixes their column offsets, and the data lines below are sliced there
-until the next title or the end of the page.  The windows involved are
-partitioned by document and page, so a document is never split across
-tasks and no window spans two documents.
+Side-by-side layouts (lap-time sheets and the history chart) get their
+context from :func:`band_context`: a title line labels the bands, the next
+heading line fixes their column offsets, and both apply to the data lines
+below until the next title or the end of the page.  :func:`sheet_bands`
+slices data lines at those offsets; the lap-time and history extractions
+instead locate each cell (by its lap number or its lap time) and assign it
+to the band it starts in, because a wide red-flag time shifts the rest of
+its line.  The windows involved are partitioned by document and page, so a
+document is never split across tasks and no window spans two documents.
 """
 
 from __future__ import annotations
