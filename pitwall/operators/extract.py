@@ -590,9 +590,11 @@ def extract_best_sectors(sheets: DataFrame) -> DataFrame:
 
 
 def all_sheet_bands(sheets: DataFrame) -> DataFrame:
-    """The side-by-side blocks of every lap-time sheet and history chart,
-    sliced at the heading offsets: ``sheet_id, race_id, kind, page,
-    line_no, band, label, cell``."""
+    """The side-by-side blocks of every current sheet that has them:
+    ``sheet_id, race_id, kind, page, line_no, band, label, cell``.  Lap-time
+    sheets and history charts are sliced at their heading offsets (labels:
+    car number, lap number); maximum-speed and best-sector lines are cut
+    into their groups (labels: trap or sector ordinal)."""
     lap_lines = _lines(sheets, LAP_SHEET_KINDS)
     line = F.col("line")
     laps = sheet_bands(
@@ -610,5 +612,21 @@ def all_sheet_bands(sheets: DataFrame) -> DataFrame:
         widths=F.transform(F.regexp_extract_all(line, F.lit(HISTORY_BAND_RE), 0), lambda c: F.length(c)),
         open_last=True,
     )
+    groups = []
+    for kinds, group_re in [(["qualifying-speeds", "race-speeds"], MAX_SPEED_GROUP_RE),
+                            (["qualifying-sectors", "race-sectors"], SECTOR_GROUP_RE)]:
+        g = _lines(sheets, kinds).where(F.col("line").rlike(LEADING_POS_RE))
+        groups.append(
+            g.select(
+                "sheet_id", "race_id", "kind", "page", "line_no",
+                F.posexplode(F.regexp_extract_all("line", F.lit(group_re), 0)).alias("band", "cell"),
+            ).select(
+                "sheet_id", "race_id", "kind", "page", "line_no", F.col("band").cast("int").alias("band"),
+                (F.col("band") + 1).cast("string").alias("label"), "cell",
+            )
+        )
     cols = ["sheet_id", "race_id", "kind", "page", "line_no", "band", "label", "cell"]
-    return laps.select(*cols).unionByName(history.select(*cols))
+    out = laps.select(*cols).unionByName(history.select(*cols))
+    for g in groups:
+        out = out.unionByName(g.select(*cols))
+    return out

@@ -76,3 +76,10 @@ def test_delta_crosstab_is_the_pivoted_long_form(spark, sf0001):
             if car not in ("race_id", "lap") and v is not None:
                 got[(d["race_id"], d["lap"], car)] = v
     assert got == {k: v for k, v in expected.items() if v is not None}
+
+
+def test_sheet_bands_cover_grouped_layouts(spark):
+    text = " 1   13 B. DE BIRCH   28.100    5 D. DAMSON     31.250    7 A. ALDER    29.400\n"
+    sheets = read_sheets(spark.createDataFrame([(1, "2031/tst/tst-race-sectors.pdf", text, T0)], SHEETS))
+    got = sorted((r.band, r.label, r.cell) for r in X.all_sheet_bands(sheets).collect())
+    assert got == [(0, "1", "13 B. DE BIRCH   28.100"), (1, "2", "5 D. DAMSON     31.250"), (2, "3", "7 A. ALDER    29.400")]
