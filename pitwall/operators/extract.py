@@ -54,15 +54,16 @@ def _cut_at(text: Column, stop: str) -> Column:
     return F.regexp_replace(text, rf"(?s)(^|\n)[^\n]*(?:{stop}).*$", "$1")
 
 
-def sheet_lines(sheets: DataFrame, stop: str | None = None) -> DataFrame:
+def sheet_lines(sheets: DataFrame, stop: str | None = None, with_next: bool = False) -> DataFrame:
     """Split documents into ordered pages and lines.
 
     Pages are the pieces between form feeds, numbered from 1; lines are the
     pieces between newlines (a final empty piece after a page's last newline
     is not a line); ``line_no`` counts lines through the whole document.
-    Lines keep every space.  ``next_line`` is the following line of the
-    document (NULL for the last).  With ``stop`` (a regex), the first line
-    matching it and everything after are dropped.
+    Lines keep every space.  With ``with_next`` each line also carries
+    ``next_line``, the following line of the document (NULL for the last).
+    With ``stop`` (a regex), the first line matching it and everything after
+    are dropped.
 
     The split happens inside each row with array functions, so it needs no
     shuffle; the output keeps the partitioning of ``sheets``.
@@ -81,23 +82,27 @@ def sheet_lines(sheets: DataFrame, stop: str | None = None) -> DataFrame:
 
     flat = F.flatten(F.transform(page_lines, page_rows))
     docs = sheets.select(*DOC_COLUMNS, flat.alias("_lines"))
-    with_next = F.transform(
-        F.col("_lines"),
-        lambda x, j: F.struct(
-            x["page"].alias("page"), x["line"].alias("line"), F.get(F.col("_lines"), j + 1)["line"].alias("next_line")
-        ),
-    )
-    return docs.select(*DOC_COLUMNS, F.posexplode(with_next).alias("_pos", "_l")).select(
+    items = F.col("_lines")
+    if with_next:
+        items = F.transform(
+            F.col("_lines"),
+            lambda x, j: F.struct(
+                x["page"].alias("page"), x["line"].alias("line"),
+                F.get(F.col("_lines"), j + 1)["line"].alias("next_line"),
+            ),
+        )
+    lines = docs.select(*DOC_COLUMNS, F.posexplode(items).alias("_pos", "_l"))
+    return lines.select(
         *DOC_COLUMNS,
         F.col("_l.page").cast("int").alias("page"),
         (F.col("_pos") + 1).cast("int").alias("line_no"),
         F.col("_l.line").alias("line"),
-        F.col("_l.next_line").alias("next_line"),
+        *([F.col("_l.next_line").alias("next_line")] if with_next else []),
     )
 
 
-def _lines(sheets: DataFrame, kinds: list[str], stop: str | None = None) -> DataFrame:
-    return sheet_lines(sheets.where(F.col("kind").isin(kinds)), stop)
+def _lines(sheets: DataFrame, kinds: list[str], stop: str | None = None, with_next: bool = False) -> DataFrame:
+    return sheet_lines(sheets.where(F.col("kind").isin(kinds)), stop, with_next)
 
 
 def _g(pattern: str, i: int, col: str = "line") -> Column:
@@ -394,7 +399,7 @@ def extract_grid(sheets: DataFrame) -> DataFrame:
     entrant, time_ms``.  The staggered layout prints ``pos no driver [time]``
     on one side and ``no driver [time] pos`` on the other; the entrant is on
     the next line."""
-    lines = _lines(sheets, ["race-grid"])
+    lines = _lines(sheets, ["race-grid"], with_next=True)
     left = F.col("line").rlike(GRID_LEFT_RE)
     right = F.col("line").rlike(GRID_RIGHT_RE)
 
