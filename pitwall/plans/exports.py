@@ -7,7 +7,7 @@ DataFrame (optionally for one race); ordering happens only at the sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import format_duration
@@ -24,7 +24,7 @@ LAP_SESSIONS = {"qualifying-laps": "q", "session1-laps": "p1", "session2-laps":
 DATASETS = ["race-laps-xtab", "race-laps", *ROSTER_SESSIONS, *LAP_SESSIONS]
 
 
-def _pit_flag() -> "F.Column":
+def _pit_flag() -> Column:
     return F.when(F.col("pit"), F.lit("P")).alias("pit")
 
 
