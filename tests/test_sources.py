@@ -21,3 +21,30 @@ def test_matches_sql(spark, request, folder, name):
 def test_filters_reach_the_scan(spark, sf001):
     plan = jobs.read_race_table_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(no), EqualTo(no,1)]" in plan
+
+
+def test_schedule_feed_rules(spark):
+    import datetime as dt
+
+    from pitwall.schemas import SCHEDULE_FEED
+    from pitwall.sources.schedule import read_schedule
+
+    # Made-up feed documents: one season fetched twice, the later copy moves a date.
+    def doc(date, time_xml):
+        return (
+            '<?xml version="1.0" encoding="utf-8"?><MRData><RaceTable season="2031">'
+            '<Race season="2031" round="1" url="https://w.example/2031_Ölstad">'
+            "<RaceName>Ölstad Grand Prix</RaceName>"
+            '<Circuit circuitId="olstad" url="https://w.example/Olstad_Ring"><CircuitName>Ölstad Ring</CircuitName>'
+            '<Location lat="1.5" long="-2.25"><Locality>Ölstad</Locality><Country>Nowhere</Country></Location></Circuit>'
+            f"<Date>{date}</Date>{time_xml}</Race></RaceTable></MRData>"
+        )
+
+    feeds = spark.createDataFrame(
+        [(1, "https://api.example/cal/2031", dt.datetime(2031, 1, 1), doc("2031-03-01", "<Time>13:00:00Z</Time>")),
+         (2, "https://api.example/cal/2031", dt.datetime(2031, 2, 1), doc("2031-03-08", ""))],
+        SCHEDULE_FEED,
+    )
+    [r] = read_schedule(feeds).collect()
+    assert (r.feed_id, r.season, r.rd, str(r.date), r.start_time_gmt) == (2, 2031, 1, "2031-03-08", None)
+    assert (r.gp, r.circuit_name, r.locality, r.lat, r.lon) == ("Ölstad Grand Prix", "Ölstad Ring", "Ölstad", 1.5, -2.25)
