@@ -48,3 +48,28 @@ def test_schedule_feed_rules(spark):
     [r] = read_schedule(feeds).collect()
     assert (r.feed_id, r.season, r.rd, str(r.date), r.start_time_gmt) == (2, 2031, 1, "2031-03-08", None)
     assert (r.gp, r.circuit_name, r.locality, r.lat, r.lon) == ("Ölstad Grand Prix", "Ölstad Ring", "Ölstad", 1.5, -2.25)
+
+
+def test_dimension_rules(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pitwall.schemas import FUEL, RACES
+    from pitwall.sources.dimensions import load_dimensions
+
+    d = dt.date(2031, 5, 1)
+    # Made-up races: one good, one with a bad key, one missing its lap count.
+    races = spark.createDataFrame(
+        [("aaa-2031", 1, d, "A", "x", "14:00", "12:00", Decimal("4.5"), Decimal("2.8"), 50, None),
+         ("AAA-2031", 2, d, "B", "x", "14:00", "12:00", Decimal("4.5"), Decimal("2.8"), 50, None),
+         ("bbb-2031", 3, d, "C", "x", "14:00", "12:00", Decimal("4.5"), Decimal("2.8"), None, True)], RACES)
+    f = (Decimal("2.50"), Decimal("0.30"), Decimal("100.0"))
+    fuel = spark.createDataFrame(
+        [("aaa-2031", *f), ("aaa-2031", *f),                      # a copy: counted once
+         ("bbb-2031", *f),                                        # race not loaded
+         ("ccc-2031", *f), ("ccc-2031", Decimal("2.40"), f[1], f[2])],  # differing rows
+        FUEL)
+    good_races, good_fuel, report = load_dimensions(races, fuel)
+    assert [r.race_id for r in good_races.collect()] == ["aaa-2031"]
+    assert [r.race_id for r in good_fuel.collect()] == ["aaa-2031"]
+    assert sorted(map(tuple, report.collect())) == [("fuel", 5, 1, 3, 1), ("races", 3, 0, 2, 1)]
