@@ -47,3 +47,15 @@ def test_crosstab_has_a_column_per_car(spark, sf0001):
     x = jobs.lap_crosstab_job(spark, sf0001)
     cars = {r.no for r in jobs.race_laps_job(spark, sf0001).select("no").distinct().collect() if r.no is not None}
     assert {int(c) for c in x.columns if c not in ("race_id", "lap")} == cars
+
+
+def test_session_laps_export_format(spark):
+    from pitwall.schemas import LAP_TIMES
+
+    # Made-up practice laps: a clock time, a pit lap and a red-flag lap.
+    laps = spark.createDataFrame(
+        [("tst-2031", "p1", 7, 1, False, None, "10:13:43"), ("tst-2031", "p1", 7, 2, True, 98129, None),
+         ("tst-2031", "p1", 7, 3, False, 3723456, None), ("tst-2031", "q", 7, 1, False, 80000, None)], LAP_TIMES)
+    got = sorted(map(tuple, EX.session_laps_export(laps, "p1").collect()))
+    assert got == [("tst-2031", 7, 1, None, "10:13:43"), ("tst-2031", 7, 2, "P", "00:01:38.129"),
+                   ("tst-2031", 7, 3, None, "01:02:03.456")]
