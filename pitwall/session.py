@@ -9,7 +9,6 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,9 +46,5 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused location under the work folder for one job's output."""
-    base = work_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new location under the work folder for one job's output; Spark creates it."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
