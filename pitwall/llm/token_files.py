@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     ordered = (
         docs.selectExpr("cast(doc_id as bigint) doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     )
-    written = ordered.mapInArrow(write, "shard int, name string, n_docs bigint, n_tokens bigint, dtype string")
+    written = ordered.mapInArrow(write, "shard bigint, name string, n_docs bigint, n_tokens bigint, dtype string")
     shards = [r.asDict() for r in sorted(written.collect())]
     for s, base in zip(shards, accumulate([s["n_tokens"] for s in shards], initial=0), strict=False):
         s["base"] = base

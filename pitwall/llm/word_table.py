@@ -24,8 +24,8 @@ CAPACITY = 900_000
 BLOCK = 8192
 
 
-def text_slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch with about ``SLICE_BYTES`` of text each.
+def text_slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with about ``size`` bytes of text each.
 
     A single longer text is a part of its own.  Null texts become empty ones.
     """
@@ -36,7 +36,7 @@ def text_slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.Record
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 
