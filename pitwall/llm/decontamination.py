@@ -103,7 +103,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_shingles = items.select(
         F.size("passage").alias("n_words"), F.posexplode("hashes").alias("item_at", "hash")
     ).distinct()
-    if items.agg(F.sum(F.size("hashes"))).first()[0] or 0 <= BROADCAST_ROWS:
+    if (items.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= BROADCAST_ROWS:
         item_shingles = F.broadcast(item_shingles)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
