@@ -127,11 +127,14 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = stored(_with_shingles(windows.repartition("doc_id", "start")), "windows")
 
     def keyed(df: DataFrame, *columns: str) -> DataFrame:
-        return df.select(*columns, F.size("passage").alias("n_words"), "simhash", "shingles", F.explode("blocks").alias("block"))
+        return df.select(*columns, F.size("passage").alias("n_words"), "simhash", "shingles", "blocks", F.explode("blocks").alias("block"))
 
     w, i = keyed(windows, "doc_id", "start").alias("w"), keyed(items, "item_id").alias("i")
     bits = F.bit_count(F.col("w.simhash").bitwiseXOR(F.col("i.simhash")))
-    near = w.join(i, (F.col("w.n_words") == F.col("i.n_words")) & (F.col("w.block") == F.col("i.block")) & (bits <= MAX_BITS))
+    same_block = (F.col("w.n_words") == F.col("i.n_words")) & (F.col("w.block") == F.col("i.block"))
+    # A pair that agrees in several blocks is verified at the first of them.
+    first = F.col("w.block") == F.array_min(F.array_intersect("w.blocks", "i.blocks"))
+    near = w.join(i, same_block & (bits <= MAX_BITS) & first)
     verified = near.select(
         "doc_id", "item_id", "start", bits.alias("bits"), _similarity(F.col("w.shingles"), F.col("i.shingles")).alias("similarity")
     ).where(F.col("similarity") >= MIN_SIMILARITY)
