@@ -88,7 +88,7 @@ def race_season(race_id: Column | str) -> Column:
 
 def surname(driver: Column | str) -> Column:
     """The driver's name without its initial, dot and space."""
-    return F.substring(_col(driver), 4, 1 << 20)
+    return F.substr(_col(driver), F.lit(4))
 
 
 def local_start(date: Column | str, gmt: Column | str, tz: str) -> Column:
@@ -96,11 +96,9 @@ def local_start(date: Column | str, gmt: Column | str, tz: str) -> Column:
     zone ``tz``; ``TBA`` when the start is empty or not a valid ``hh:mm``.
     The date itself is not shifted."""
     g = F.trim(_col(gmt))
-    ts = F.try_to_timestamp(
-        F.concat(F.date_format(_col(date), "yyyy-MM-dd"), F.lit("T"), g),
-        F.lit("yyyy-MM-dd'T'HH:mm"),
-    )
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), ts.cast("timestamp_ntz"))
+    # Without a zone: the session's zone must not shift or skip an hour.
+    ts = F.concat(F.date_format(_col(date), "yyyy-MM-dd"), F.lit("T"), g).try_cast("timestamp_ntz")
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
     return F.when(g.rlike(r"^\d\d:\d\d$") & ts.isNotNull(), F.date_format(local, "HH:mm")).otherwise(
         F.lit("TBA")
     )

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pitwall import schemas
 from pitwall.functions.columns import race_code, race_season
 from pitwall.operators import extract as X
+from pitwall.operators import import_checks as IC
 from pitwall.operators import laps as L
 from pitwall.operators import pace as P
 from pitwall.operators import quality as Q
+from pitwall.operators import race_story as RS
 from pitwall.operators import season as SN
 from pitwall.operators import standings as ST
 from pitwall.plans import cascade as CA
@@ -301,6 +303,18 @@ def check_parents_job(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_parents(_stored(spark, root, STORED_TABLES))
 
 
+def check_imports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Broken keys and value ranges of what the archive yields for each typed
+    table.  Each table is extracted once and written before it is checked."""
+    sheets, out = _current_sheets(spark, root), fresh_dir(spark, "check-imports")
+
+    def one(name: str) -> DataFrame:
+        I.EXTRACTORS[name](sheets).select(*I.staged_columns(name)).write.parquet(f"{out}/{name}")
+        return IC.broken_rules(name, spark.read.parquet(f"{out}/{name}"))
+
+    return reduce(DataFrame.unionByName, per_table(one, schemas.TYPED_TABLES))
+
+
 # --- imports -----------------------------------------------------------------
 
 # Stored tables an archive import may replace units of.
@@ -356,6 +370,26 @@ def unparsed_sheets_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# --- how races unfolded --------------------------------------------------------
+
+
+def race_stints_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stints between pit stops of every car in every race."""
+    return RS.race_stints(_race_laps(Tables(spark, root)))
+
+
+def race_intervals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps to the car ahead and to the leader at the end of every race lap."""
+    t = Tables(spark, root)
+    return RS.race_intervals(t.lap_chart, _race_laps(t))
+
+
+def driver_seasons_job(spark: SparkSession, root: str) -> DataFrame:
+    """Starts, wins, podiums, laps and more of every driver's season."""
+    t = Tables(spark, root)
+    return RS.driver_seasons(t.race_results, t.lap_chart)
+
+
 # --- season ------------------------------------------------------------------
 
 CALENDAR_SEASON = 2020
@@ -483,12 +517,9 @@ def drop_cascade_job(spark: SparkSession, root: str) -> DataFrame:
 def rekey_cascade_job(spark: SparkSession, root: str) -> DataFrame:
     """Move every race of one season to another season's key in all tables."""
     tables = _stored(spark, root, STORED_TABLES)
-    ids = reduce(DataFrame.unionByName, [df.select("race_id") for df in tables.values()]).distinct()
-    mapping = ids.where(race_season("race_id") == REKEY_FROM).select(
-        "race_id", F.concat(race_code("race_id"), F.lit("-" + REKEY_TO)).alias("new_race_id")
-    )
+    moved = F.when(race_season("race_id") == REKEY_FROM, F.concat(race_code("race_id"), F.lit("-" + REKEY_TO)))
     out = fresh_dir(spark, "rekey")
-    report, keys = CA.rekey_cascade(tables, mapping, out)
+    report, keys = CA.rekey_cascade(tables, moved, out)
     keys.write.mode("overwrite").parquet(f"{out}/_key_check.parquet")
     return report
 
@@ -513,13 +544,22 @@ def pending_docs_job(spark: SparkSession, root: str) -> DataFrame:
     return D.pending_docs(D.doc_manifest(t.event_pages, t.races), t.sheets)
 
 
+def event_page_worklist_job(spark: SparkSession, root: str) -> DataFrame:
+    """Address of every race's event page and how often it was crawled; also
+    writes the addresses still to be crawled, each once."""
+    t = Tables(spark, root)
+    pages = D.event_page_worklist(t.races, t.event_pages)
+    pages.where("pages = 0").select("path").distinct().write.text(fresh_dir(spark, "pages-to-crawl"))
+    return pages
+
+
 # --- standings, layouts, conversion and streaming ---------------------------
 
 PDF_FOLDER = "pdf"
 
 
 def championship_standings_job(spark: SparkSession, root: str) -> DataFrame:
-    """Driver and entrant standings after every race of each season."""
+    """Driver and entrant standings after every round of each season."""
     t = Tables(spark, root)
     return ST.championship_standings(t.race_results, t.races)
 
@@ -547,14 +587,11 @@ def pdfs_to_sheets_job(spark: SparkSession, root: str, convert=None) -> DataFram
 def sheet_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the sheet archive into fresh typed tables; the final report."""
     out = fresh_dir(spark, "stream-ingest")
-    stream = (
-        spark.readStream.schema(schemas.SHEETS)
-        .option("pathGlobFilter", "sheets.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
-    )
+    # A pattern, since a stream takes a folder of part files by its path but
+    # not a single file.
+    stream = spark.readStream.schema(schemas.SHEETS).parquet(f"{root}/sheets.parque[t]")
     q = SS.start_sheet_stream(
-        stream, Tables(spark, root).races, f"{out}/store", f"{out}/state", f"{out}/checkpoint", available_now=True
+        stream, lambda: Tables(spark, root).races, f"{out}/store", f"{out}/state", f"{out}/checkpoint", available_now=True
     )
     q.awaitTermination()
     return SS.final_report(spark, f"{out}/state")

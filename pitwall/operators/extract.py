@@ -187,13 +187,13 @@ def sheet_bands(
     ctx = band_context(lines, is_title, labels, is_heading, widths)
     exploded = ctx.select("*", F.posexplode("_widths").alias("band", "_width"))
     last = F.col("band") == F.size("_widths") - 1
-    width = F.when(F.lit(open_last) & last, F.lit(1 << 20)).otherwise(F.col("_width"))
-    start = F.get(F.col("_cuts"), F.col("band"))
+    start = F.get(F.col("_cuts"), F.col("band")) + 1
+    cell = F.col("line").substr(start, F.col("_width"))
     return exploded.select(
         *lines.columns,
         F.col("band").cast("int").alias("band"),
         F.get(F.col("_labels"), F.col("band")).alias("label"),
-        F.col("line").substr(start + 1, width).alias("cell"),
+        F.when(F.lit(open_last) & last, F.substr("line", start)).otherwise(cell).alias("cell"),
     )
 
 
@@ -231,7 +231,8 @@ TITLE_CAR_RE = rf"({NUM}) ({DRIVER})"
 LAP_HEADING_RE = r"^\s*(?:LAP|NO)\s+TIME\b"
 # A band is two LAP/NO TIME pairs; the cut falls one character after the second TIME.
 LAP_BAND_RE = r".*?TIME.*?TIME."
-LAP_CELL_RE = rf"(?<![\d:.])(\d{{1,3}})(?:\s+(P))?\s+({TIME_TOKEN})(?![\d:.])"
+# A time has a colon or a dot; a bare number is the next cell's lap.
+LAP_CELL_RE = rf"(?<![\d:.])(\d{{1,3}})(?:\s+(P))?\s+(?=\d+[:.])({TIME_TOKEN})(?![\d:.])"
 
 
 def extract_lap_times(sheets: DataFrame) -> DataFrame:

@@ -146,11 +146,12 @@ def check_parents(tables: dict[str, DataFrame]) -> DataFrame:
                 continue
             df = tables[name]
             cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-            missing = df.where(cond).join(parent, key, "left_anti")
+            # Counted per car first, so that the join sees cars, not laps.
+            cars = df.where(cond).groupBy("race_id", _session(df).alias("session"), "no").agg(F.count(F.lit(1)).alias("n"))
             parts.append(
-                missing.groupBy(F.lit(name).alias("table"), F.lit("roster").alias("rule"), "race_id",
-                                _session(df).alias("session"), "no")
-                .agg(F.count(F.lit(1)).alias("n"))
+                cars.join(parent, key, "left_anti").select(
+                    F.lit(name).alias("table"), F.lit("roster").alias("rule"), "race_id", "session", "no", "n"
+                )
             )
     return reduce(DataFrame.unionByName, parts)
 
@@ -163,11 +164,7 @@ def drop_races(df: DataFrame, races: DataFrame | Column) -> DataFrame:
     return df.join(races.select("race_id").distinct(), "race_id", "left_anti")
 
 
-def rekey_races(df: DataFrame, mapping: DataFrame) -> DataFrame:
-    """``df`` with ``race_id`` replaced through ``mapping(race_id,
-    new_race_id)``; ids not in the mapping are kept.  Column order is kept."""
-    m = mapping.select("race_id", "new_race_id")
-    j = df.join(m, "race_id", "left")
-    return j.select(
-        *[F.coalesce("new_race_id", "race_id").alias("race_id") if c == "race_id" else F.col(c) for c in df.columns]
-    )
+def rekey_races(df: DataFrame, new_id: Column) -> DataFrame:
+    """``df`` with ``race_id`` replaced by ``new_id`` where that is not NULL.
+    Column order is kept."""
+    return df.withColumn("race_id", F.coalesce(new_id, "race_id"))

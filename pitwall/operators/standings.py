@@ -1,12 +1,13 @@
 """Championship standings from race classifications.
 
-Every classified finisher scores by position; standings are kept for
-drivers and for entrants (a team's drivers' points together), per season,
-race by race in calendar order.  After each race, the competitors of that
-race are ranked by their season total so far (ties: more wins, then name).
+Every classified finisher scores by position; standings are kept for drivers
+and for entrants (a team's drivers' points together), per season and round.
+After each round, everyone who has started so far is ranked by points, then
+by wins; equal records share a position.
 
-All windows are keyed by season and competitor, or by season and race, so
-their size is bounded by one season's races or one race's cars.
+A season has few rounds, so a competitor's scores fit in one small array, and
+totals are sums over its first part.  Positions come from the number of
+competitors per distinct record: no window holds all competitors of a season.
 """
 
 from __future__ import annotations
@@ -27,45 +28,43 @@ def points_for(pos: Column, scale: list[int] = POINTS) -> Column:
     return F.when(scoring, F.get(table, pos - 1)).otherwise(F.lit(0))
 
 
-def race_points(race_results: DataFrame, races: DataFrame, scale: list[int] = POINTS) -> DataFrame:
-    """Points of every result row, with the race's season, round and date."""
-    cal = races.select("race_id", "rd", "date")
-    return race_results.join(cal, "race_id", "inner").select(
-        race_season("race_id").alias("season"), "race_id", "rd", "date", "no", "driver", "entrant",
-        points_for(F.col("pos"), scale).alias("points"),
-        (F.col("pos") == 1).cast("int").alias("win"),
+def championship_standings(race_results: DataFrame, races: DataFrame, scale: list[int] = POINTS) -> DataFrame:
+    """Standings after every round: ``season, rd, kind ('driver' or
+    'entrant'), name, points (of this round), total_points, wins, position``.
+    Results without a name, or of an unknown race or round, do not count."""
+    rounds = races.where("rd is not null").select("race_id", "rd").distinct()
+    named = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("name")) for k in ("driver", "entrant"))))
+    results = race_results.join(rounds, "race_id").select(
+        race_season("race_id").alias("season"), "rd", "pos", named.alias("who")
+    )
+    scores = (
+        results.where("who.name is not null")
+        .groupBy("season", "rd", "who.kind", "who.name")
+        .agg(F.sum(points_for(F.col("pos"), scale)).alias("points"), F.count_if(F.col("pos") == 1).alias("wins"))
     )
+    records = scores.groupBy("season", "kind", "name").agg(F.collect_list(F.struct("rd", "points", "wins")).alias("scores"))
+    calendar = scores.groupBy("season").agg(F.collect_set("rd").alias("calendar"))
 
+    def total(field: str, scored: Column) -> Column:
+        return F.aggregate(F.filter("scores", lambda s: scored(s["rd"])), F.lit(0).cast("bigint"), lambda a, s: a + s[field])
 
-def _standings(scored: DataFrame, kind: str, name: str) -> DataFrame:
-    per_race = scored.groupBy("season", "race_id", "rd", "date", F.col(name).alias("name")).agg(
-        F.sum("points").alias("points"), F.coalesce(F.sum("win"), F.lit(0)).alias("wins_in_race")
-    )
-    running = (
-        Window.partitionBy("season", "name")
-        .orderBy("date", "race_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = per_race.select(
-        "*",
-        F.sum("points").over(running).alias("total_points"),
-        F.sum("wins_in_race").over(running).alias("wins"),
+    after = (
+        records.join(calendar, "season")
+        .select("season", "kind", "name", "scores", F.explode("calendar").alias("rd"))
+        .where(F.exists("scores", lambda s: s["rd"] <= F.col("rd")))
+        .select(
+            "season", "rd", "kind", "name",
+            total("points", lambda r: r == F.col("rd")).alias("points"),
+            total("points", lambda r: r <= F.col("rd")).alias("total_points"),
+            total("wins", lambda r: r <= F.col("rd")).alias("wins"),
+        )
     )
-    after_race = Window.partitionBy("season", "race_id").orderBy(
-        F.desc("total_points"), F.desc("wins"), F.asc("name")
+    table = ["season", "rd", "kind"]
+    better = Window.partitionBy(*table).orderBy(F.desc("total_points"), F.desc("wins")).rowsBetween(Window.unboundedPreceding, -1)
+    positions = after.groupBy(*table, "total_points", "wins").agg(F.count("*").alias("n"))
+    positions = positions.select(
+        *table, "total_points", "wins", (F.coalesce(F.sum("n").over(better), F.lit(0)) + 1).cast("int").alias("position")
     )
-    return totals.select(
-        "season", "race_id", "rd", "date", F.lit(kind).alias("kind"), "name",
-        F.col("points").cast("long").alias("points"), F.col("total_points").cast("long").alias("total_points"),
-        F.col("wins").cast("long").alias("wins"), F.rank().over(after_race).alias("position"),
-    )
-
-
-def championship_standings(race_results: DataFrame, races: DataFrame, scale: list[int] = POINTS) -> DataFrame:
-    """Driver and entrant standings after every race: ``season, race_id, rd,
-    date, kind ('driver' or 'entrant'), name, points (this race),
-    total_points, wins, position``."""
-    scored = race_points(race_results.where(F.col("driver").isNotNull()), races, scale)
-    return _standings(scored, "driver", "driver").unionByName(
-        _standings(scored.where(F.col("entrant").isNotNull()), "entrant", "entrant")
+    return after.join(positions, [*table, "total_points", "wins"]).select(
+        *table, "name", "points", "total_points", "wins", "position"
     )

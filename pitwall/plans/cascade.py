@@ -35,20 +35,19 @@ def drop_cascade(tables: dict[str, DataFrame], races: DataFrame | Column, out_ro
     return spark.createDataFrame(report, "table string, removed long, kept long")
 
 
-def rekey_cascade(tables: dict[str, DataFrame], mapping: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
-    """Write every table with ``race_id`` mapped through ``mapping(race_id,
-    new_race_id)`` to ``out_root``; report ``table, rekeyed, rows`` and the
-    key check of the result (a re-key must not merge two races)."""
+def rekey_cascade(tables: dict[str, DataFrame], new_id: Column, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Write every table with ``race_id`` replaced by ``new_id``, an
+    expression of the old one that is NULL for races that keep theirs, to
+    ``out_root``; report ``table, rekeyed, rows`` and the key check of the
+    result (a re-key must not merge two races)."""
     spark = next(iter(tables.values())).sparkSession
-    m = mapping.select("race_id", "new_race_id").distinct()
-    hits = m.select("race_id", F.lit(True).alias("_hit"))
 
     def one(item: tuple[str, DataFrame]) -> tuple[str, int, DataFrame]:
         name, df = item
         path = table_path(out_root, name)
-        rekey_races(df, m).write.mode("overwrite").parquet(path)
+        rekey_races(df, new_id).write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
-        rekeyed = df.join(hits, "race_id", "left").where(F.col("_hit")).count()
+        rekeyed = df.where(new_id.isNotNull()).count()
         return name, rekeyed, written
 
     done = per_table(one, list(tables.items()))

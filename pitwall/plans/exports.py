@@ -73,8 +73,9 @@ def ordered(df: DataFrame, name: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> str:
     """Write ``df`` as CSV with a header row (rows keep the DataFrame's order
-    across the part files)."""
-    df.write.mode("overwrite").option("header", header).option("sep", sep).csv(path)
+    across the part files, and values their outer spaces)."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=header, sep=sep, **spaces).csv(path)
     return path
 
 

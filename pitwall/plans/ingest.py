@@ -181,12 +181,15 @@ def ingest(
     staging_root: str,
     tables: list[str] | None = None,
     fresh: bool = False,
+    cached: bool = False,
 ) -> DataFrame:
     """Import current sheets into the store and return the load report
     (written next to the store, so reading it does not repeat the import).
-    ``fresh`` means the store holds none of the tables yet."""
+    ``fresh`` means the store holds none of the tables yet; ``cached``, that
+    the caller has cached the sheets and releases them."""
     spark = sheets.sparkSession
-    sheets = sheets.persist()
+    if not cached:
+        sheets = sheets.persist()
     try:
         wanted = tables or schemas.TYPED_TABLES
         # Only tables fed by the kinds present are extracted (at most 21
@@ -211,7 +214,8 @@ def ingest(
                     write_units(spark.createDataFrame([], schemas.TABLES[name]), store_root, name, fresh=True)
         return report.select(*REPORT_COLUMNS)
     finally:
-        sheets.unpersist()
+        if not cached:
+            sheets.unpersist()
 
 
 def stored_table(spark: SparkSession, store_root: str, name: str) -> DataFrame:

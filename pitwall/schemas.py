@@ -143,7 +143,7 @@ KEYS = {
     "lap_chart": [["race_id", "lap", "pos"], ["race_id", "no", "lap"]],
     "grid": [["race_id", "pos"], ["race_id", "no"]],
     "practice_results": [["race_id", "session", "pos"], ["race_id", "session", "no"]],
-    "qualifying_results": [["race_id", "no"]],
+    "qualifying_results": [["race_id", "pos"], ["race_id", "no"]],
     "race_results": [["race_id", "no"], ["race_id", "pos"]],
     "fastest_laps": [["race_id", "pos"], ["race_id", "no"]],
     "pit_stops": [["race_id", "no", "stop"], ["race_id", "no", "lap"]],

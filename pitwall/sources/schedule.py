@@ -32,7 +32,7 @@ def read_schedule(feeds: DataFrame) -> DataFrame:
     """One row per ``Race`` of the latest document of every feed url:
     ``feed_id, season, rd, url, gp, circuit_id, circuit_url, circuit_name,
     lat, lon, locality, country, date, start_time_gmt``."""
-    parsed = latest_feeds(feeds).select("feed_id", F.from_xml("xml", FEED_SCHEMA).alias("m"))
+    parsed = latest_feeds(feeds).select("feed_id", F.from_xml("xml", FEED_SCHEMA, {"ignoreSurroundingSpaces": "false"}).alias("m"))
     races = parsed.select("feed_id", F.explode("m.RaceTable.Race").alias("r"))
     return races.select(
         "feed_id",

@@ -22,6 +22,8 @@ latest report row of every unit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,14 +63,16 @@ def newer_sheets(batch: DataFrame, versions: DataFrame, batch_id: int) -> DataFr
 
 def start_sheet_stream(
     stream: DataFrame,
-    races: DataFrame,
+    races: Callable[[], DataFrame],
     store_root: str,
     state_root: str,
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start loading an archive stream (``sheet_id, path, text,
-    modified_at``) into the typed tables under ``store_root``."""
+    modified_at``) into the typed tables under ``store_root``.  ``races``
+    reads the race table; it is called for every batch, so that races added
+    while the stream runs are known."""
     spark = stream.sparkSession
     versions_path, reports_path = f"{state_root}/versions", f"{state_root}/reports"
     _init(spark, versions_path, VERSIONS_SCHEMA)
@@ -80,7 +84,7 @@ def start_sheet_stream(
         newer = newer_sheets(batch, versions, batch_id).persist()
         try:
             staging = f"{state_root}/staging/batch={batch_id}"
-            report = I.ingest(newer, races, store_root, staging)
+            report = I.ingest(newer, races(), store_root, staging, cached=True)
             _write_batch(report.withColumn("batch_id", F.lit(batch_id).cast("long")), reports_path)
             accepted = newer.select("path", "sheet_id", "modified_at", F.lit(batch_id).cast("long").alias("batch_id"))
             _write_batch(accepted, versions_path)

@@ -13,30 +13,35 @@ from pitwall.operators.standings import championship_standings
 from pitwall.schemas import RACE_RESULTS, RACES
 
 
-def test_totals_are_running_sums(spark, sf001):
+def test_totals_are_sums_of_rounds(spark, sf001):
     st = jobs.championship_standings_job(spark, sf001)
     last = st.groupBy("season", "kind", "name").agg(F.max("total_points").alias("t"), F.sum("points").alias("s"))
     assert last.where(F.col("t") != F.col("s")).count() == 0
-    ranks = st.groupBy("season", "race_id", "kind").agg(F.min("position").alias("p"))
-    assert ranks.where(F.col("p") != 1).count() == 0
-
-
-def test_two_race_season(spark):
-    races = spark.createDataFrame(
-        [("aaa-2031", 1, dt.date(2031, 3, 1), "A", "x", "", "12:00", None, None, 50, None),
-         ("bbb-2031", 2, dt.date(2031, 4, 1), "B", "y", "", "12:00", None, None, 50, None)], RACES)
-    res = spark.createDataFrame(
-        [("aaa-2031", 1, None, 7, "A. ALDER", "GBR", "Team South", 50, 1, None, None, None, None, None),
-         ("aaa-2031", 2, None, 5, "D. DAMSON", "ESP", "Team North", 50, 2, None, None, None, None, None),
-         ("bbb-2031", 1, None, 5, "D. DAMSON", "ESP", "Team North", 50, 1, None, None, None, None, None),
-         ("bbb-2031", None, "DQ", 7, "A. ALDER", "GBR", "Team South", 50, 1, None, None, None, None, None)],
-        RACE_RESULTS)
-    st = {(r.race_id, r.kind, r.name): (r.points, r.total_points, r.wins, r.position)
-          for r in championship_standings(res, races).collect()}
-    assert st[("aaa-2031", "driver", "A. ALDER")] == (25, 25, 1, 1)
-    assert st[("bbb-2031", "driver", "D. DAMSON")] == (25, 43, 1, 1)
-    assert st[("bbb-2031", "driver", "A. ALDER")] == (0, 25, 1, 2)
-    assert st[("bbb-2031", "entrant", "Team North")] == (25, 43, 1, 1)
+
+
+def race(race_id, rd, month):
+    return (race_id, rd, dt.date(2031, month, 1), "A", "x", "", "12:00", None, None, 50, None)
+
+
+def result(race_id, pos, no, driver, entrant):
+    return (race_id, pos, None, no, driver, "GBR", entrant, 50, 1, None, None, None, None, None)
+
+
+def test_leader_misses_the_last_race(spark):
+    races = spark.createDataFrame([race("aaa-2031", 1, 3), race("bbb-2031", 2, 4)], RACES)
+    results = spark.createDataFrame(
+        [result("aaa-2031", 1, 7, "A. ALDER", "Team South"), result("aaa-2031", 2, 5, "D. DAMSON", "Team North"),
+         result("aaa-2031", 9, 6, "E. ELM", "Team North"), result("bbb-2031", 10, 6, "E. ELM", "Team North"),
+         result("bbb-2031", 8, 5, "D. DAMSON", "Team North"), result("bbb-2031", 4, 8, "F. FIR", "Team West")], RACE_RESULTS)
+    st = {(r.rd, r.name): (r.points, r.total_points, r.wins, r.position)
+          for r in championship_standings(results, races).collect()}
+    assert st == {
+        (1, "A. ALDER"): (25, 25, 1, 1), (1, "D. DAMSON"): (18, 18, 0, 2), (1, "E. ELM"): (2, 2, 0, 3),
+        (1, "Team South"): (25, 25, 1, 1), (1, "Team North"): (20, 20, 0, 2),
+        (2, "A. ALDER"): (0, 25, 1, 1), (2, "D. DAMSON"): (4, 22, 0, 2), (2, "F. FIR"): (12, 12, 0, 3),
+        (2, "E. ELM"): (1, 3, 0, 4),
+        (2, "Team South"): (0, 25, 1, 1), (2, "Team North"): (5, 25, 0, 2), (2, "Team West"): (12, 12, 0, 3),
+    }
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

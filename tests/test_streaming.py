@@ -23,7 +23,7 @@ def write_arrivals(spark, sheets, folder, parts):
 def run_stream(spark, src, races, out, available_now=True):
     stream = spark.readStream.schema(schemas.SHEETS).option("maxFilesPerTrigger", 1).option(
         "recursiveFileLookup", "true").parquet(src)
-    q = SS.start_sheet_stream(stream, races, f"{out}/store", f"{out}/state", f"{out}/checkpoint", available_now)
+    q = SS.start_sheet_stream(stream, lambda: races, f"{out}/store", f"{out}/state", f"{out}/checkpoint", available_now)
     q.awaitTermination()
     return SS.final_report(spark, f"{out}/state")
 
