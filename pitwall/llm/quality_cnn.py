@@ -55,12 +55,15 @@ class Network:
 
     def features(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, dict]:
         """Average chunk responses of each text, and what training needs to know."""
-        halves = np.maximum(1, -(-sizes // HALF))
+        # At least WIDTH - 1 zero bytes follow each text.
+        halves = -(-(sizes + WIDTH - 1) // HALF)
         first = np.cumsum(halves) - halves
         padded = np.zeros(halves.sum() * HALF + WIDTH - 1, np.uint8)
         shift = np.repeat(first * HALF - (np.cumsum(sizes) - sizes), sizes)
         padded[np.arange(len(data)) + shift] = data
         grid = self.responses(padded).reshape(-1, HALF, FILTERS)
+        # The filters that start in the last of them would see the next text.
+        grid[first + halves - 1, 1 - WIDTH :] = -np.inf
         strongest = grid.max(axis=1)
         # A chunk is two neighbouring halves of one text; a short text is one half.
         left = np.delete(np.arange(len(strongest)), (first + halves - 1)[halves > 1])

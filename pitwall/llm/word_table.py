@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 12 << 20
-CAPACITY = 900_000
+CAPACITY = 700_000
 #: New words encoded at once: their arrays stay in the processor's cache.
 BLOCK = 8192
 
