@@ -14,28 +14,37 @@ from pitwall.llm.queries import tokenizer_path
 from pitwall.llm.storage import stored
 
 
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is not rejected.
+
+    The ids are written first: where they are few, the optimizer then sends
+    them to the texts instead of shuffling the texts.
+    """
+    return docs.join(stored(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a known language."""
     found = language_id.identify(language_id.document_evidence(docs), language_id.learn_trigrams(docs))
-    return docs.join(found.where("not accepted").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    return _without(docs, found.where("not accepted").select(F.col("id").alias("doc_id")))
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
     groups = exact_dedup.exact_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    return _without(docs, groups.where("not kept"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     groups = simhash_dedup.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    return _without(docs, groups.where("doc_id != component_id"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     leaks = decontamination.contaminated_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    return _without(docs, leaks)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
