@@ -62,3 +62,13 @@ def test_stream_writes_the_same_tables_as_one_import(spark, sf0001):
         streamed = sorted(map(tuple, I.stored_table(spark, f"{out}/store", name).collect()), key=str)
         once = sorted(map(tuple, I.stored_table(spark, f"{batch}/store", name).collect()), key=str)
         assert streamed == once, name
+
+
+def test_folder_of_part_files_gives_the_same_report(spark, sf0001, tmp_path):
+    from pitwall import jobs
+
+    sheets = spark.read.parquet(f"{sf0001}/sheets.parquet")
+    sheets.repartition(3).write.parquet(str(tmp_path / "sheets.parquet"))
+    (tmp_path / "races.parquet").symlink_to(f"{sf0001}/races.parquet")
+    parts = jobs.sheet_stream_ingest_job(spark, str(tmp_path)).collect()
+    assert parts and sorted(parts) == sorted(jobs.sheet_stream_ingest_job(spark, sf0001).collect())
