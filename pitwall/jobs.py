@@ -22,6 +22,7 @@ from pitwall.operators import laps as L
 from pitwall.operators import pace as P
 from pitwall.operators import quality as Q
 from pitwall.operators import race_story as RS
+from pitwall.operators import reissues as RI
 from pitwall.operators import season as SN
 from pitwall.operators import standings as ST
 from pitwall.plans import cascade as CA
@@ -164,7 +165,7 @@ SHEET_GROUP = "sat"
 
 
 def _current_sheets(spark: SparkSession, root: str) -> DataFrame:
-    return S.read_sheets(Tables(spark, root).sheets)
+    return S.read_sheets(S.spread(Tables(spark, root).sheets))
 
 
 def read_sheets_job(spark: SparkSession, root: str) -> DataFrame:
@@ -449,6 +450,8 @@ def read_race_table_job(spark: SparkSession, root: str) -> DataFrame:
 EXPORT_DRIVERS_SESSION = "q"
 EXPORT_LAPS_SESSION = "p1"
 DROP_SEASON = "2011"
+CAR_TABLES = ["drivers", "lap_times", "race_history", "lap_chart"]
+SWAPPED_CARS = (1, 99)
 REKEY_FROM, REKEY_TO = "2011", "2041"
 
 
@@ -508,6 +511,29 @@ def delta_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
     return L.delta_crosstab(_race_laps(Tables(spark, root)))
 
 
+def drop_cars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Remove disqualified cars from the race rosters and all rows that depend on them."""
+    disqualified = Tables(spark, root).race_results.where("status = 'DQ'")
+    return CA.drop_cars(_stored(spark, root, CAR_TABLES), disqualified, fresh_dir(spark, "drop-cars"))
+
+
+def rekey_cars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Swap two car numbers in the rosters and in all rows that depend on them."""
+    first, second = SWAPPED_CARS
+    new_no = F.when(F.col("no") == first, second).when(F.col("no") == second, first)
+    out = fresh_dir(spark, "rekey-cars")
+    report, keys = CA.rekey_cars(_stored(spark, root, CAR_TABLES), new_no, out)
+    keys.write.parquet(f"{out}/_key_check.parquet")
+    return report
+
+
+def reissue_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """What re-issued sheets change in the stored tables, value by value."""
+    sheets = _current_sheets(spark, root)
+    stored = _stored(spark, root, list(RI.MATCHED_ON))
+    return reduce(DataFrame.unionByName, (RI.changes(n, df, I.EXTRACTORS[n](sheets)) for n, df in stored.items()))
+
+
 def drop_cascade_job(spark: SparkSession, root: str) -> DataFrame:
     """Remove every race of one season from all stored tables."""
     cond = race_season(F.col("race_id")) == DROP_SEASON
@@ -567,7 +593,7 @@ def championship_standings_job(spark: SparkSession, root: str) -> DataFrame:
 def sheet_bands_job(spark: SparkSession, root: str) -> DataFrame:
     """Side-by-side blocks of every lap-time sheet and history chart."""
     return X.all_sheet_bands(_current_sheets(spark, root)).select(
-        "race_id", "kind", "page", "line_no", "band", "label", "cell"
+        "race_id", "kind", "page", "block", "row", "band", "label", "cell"
     )
 
 

@@ -8,22 +8,19 @@ functions.  Lines that do not have the expected layout are skipped.  Every
 result carries ``sheet_id`` so a caller can tell which document produced
 which rows (and which produced none).
 
-Side-by-side layouts (lap-time sheets and the history chart) get their
-context from :func:`band_context`: a title line labels the bands, the next
-heading line fixes their column offsets, and both apply to the data lines
-below until the next title or the end of the page.  :func:`sheet_bands`
-slices data lines at those offsets; the lap-time and history extractions
-instead locate each cell (by its lap number or its lap time) and assign it
-to the band it starts in, because a wide red-flag time shifts the rest of
-its line.  The windows involved are partitioned by document and page, so a
-document is never split across tasks and no window spans two documents.
+Side-by-side layouts (lap-time sheets and the history chart) are split into
+blocks by :func:`band_lines`: a title line labels the bands and the heading
+line below it fixes their widths.  Each cell is located by its own text (its
+lap number or its lap time) and assigned to the band it starts in, because a
+wide red-flag time shifts the rest of its line.  Everything happens inside
+the row of the document, so no text or line is shuffled.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.catalog import LAP_SHEET_KINDS
@@ -120,119 +117,102 @@ def _dec(c: Column, p: int, s: int) -> Column:
 # --- bands -------------------------------------------------------------------
 
 
-def band_context(
-    lines: DataFrame,
-    is_title: Column,
-    labels: Column,
-    is_heading: Column,
-    widths: Column,
-) -> DataFrame:
+def _with_ends(texts: Column) -> Column:
+    """Consecutive pieces of a line as ``struct(end, text)``: ``end`` is the
+    number of characters up to and including the piece."""
+    return F.aggregate(
+        texts,
+        F.expr("cast(array() as array<struct<end: int, text: string>>)"),
+        lambda done, t: F.array_append(
+            done,
+            F.named_struct(
+                F.lit("end"), F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + F.length(t), F.lit("text"), t
+            ),
+        ),
+    )
+
+
+def band_lines(sheets: DataFrame, kinds: list[str], title: str, label: str, heading: str, band: str, cell: str) -> DataFrame:
     """Data lines of side-by-side blocks with the context that lays them out.
 
-    ``labels`` (an array, from a title line) names the bands in order;
-    ``widths`` (an array, from the heading line) gives their widths in
-    characters.  Every non-empty line after a heading, and before the next
-    title or page break, is returned with ``_labels``, ``_widths`` and
-    ``_cuts`` (the 0-based offset where each band starts).
+    A block runs from a line that starts with ``title`` to the next one or the
+    end of the page.  The matches of ``label`` in the title line name its
+    bands; those of ``band`` in the line that starts with ``heading`` are as
+    wide as the bands.  Each non-blank line below comes with its ``page``,
+    ``block`` and ``row`` (all from 1), ``_labels``, ``_ends`` (where each
+    band ends) and ``_cells``: the matches of ``cell``, each with the text
+    before it, as ``struct(end, text)``.
     """
-    w = (
-        Window.partitionBy("sheet_id", "page")
-        .orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    marked = lines.select(
-        "*",
-        F.when(is_title, F.struct(F.col("line_no").alias("ln"), labels.alias("labels"))).alias("_title"),
-        F.when(is_heading, F.struct(F.col("line_no").alias("ln"), widths.alias("widths"))).alias("_head"),
-    )
-    ctx = marked.select(
-        "*",
-        F.last("_title", ignorenulls=True).over(w).alias("_t"),
-        F.last("_head", ignorenulls=True).over(w).alias("_h"),
+    text = F.coalesce("text", F.lit(""))
+    pages = sheets.where(F.col("kind").isin(kinds)).select(
+        *DOC_COLUMNS, F.posexplode(F.split(text, FF, -1)).alias("page", "_page")
     )
-    data = ctx.where(
-        F.col("_title").isNull()
-        & F.col("_head").isNull()
-        & (F.col("_h.ln") > F.col("_t.ln"))
-        & (F.trim(F.col("line")) != "")
+    blocks = pages.select(
+        *DOC_COLUMNS, "page", F.posexplode(F.split("_page", rf"(?md)(?=^\h*{title})", -1)).alias("block", "_block")
+    ).where(F.col("_block").rlike(rf"^\h*{title}"))
+    heading_line = F.regexp_extract("_block", rf"(?md)^\h*{heading}.*$", 0)
+    below = F.regexp_extract("_block", rf"(?mds)^\h*{heading}[^\n]*\n(.*)", 1)
+    lines = blocks.select(
+        *DOC_COLUMNS, "page", "block",
+        F.regexp_extract_all(F.substring_index("_block", "\n", 1), F.lit(label), 1).alias("_labels"),
+        _with_ends(F.regexp_extract_all(F.concat(heading_line, F.lit(" ")), F.lit(band), 0))["end"].alias("_ends"),
+        F.posexplode(F.split(below, "\n", -1)).alias("row", "line"),
     )
-    cuts = F.transform(
-        F.col("_h.widths"),
-        lambda _, i: F.aggregate(F.slice(F.col("_h.widths"), F.lit(1), i), F.lit(0), lambda a, x: a + x),
-    )
-    return data.select(
-        *lines.columns,
-        F.col("_t.labels").alias("_labels"),
-        F.col("_h.widths").alias("_widths"),
-        cuts.alias("_cuts"),
+    return lines.where(F.trim("line") != "").select(
+        *DOC_COLUMNS,
+        *((F.col(c) + 1).cast("int").alias(c) for c in ("page", "block", "row")),
+        "line", "_labels", "_ends",
+        _with_ends(F.regexp_extract_all("line", F.lit(f".*?(?:{cell})"), 0)).alias("_cells"),
     )
 
 
-def sheet_bands(
-    lines: DataFrame,
-    is_title: Column,
-    labels: Column,
-    is_heading: Column,
-    widths: Column,
-    open_last: bool = False,
-) -> DataFrame:
-    """Unfold side-by-side blocks into one row per data line and band.
-
-    The title line labels the bands, the heading line below it fixes their
-    widths (see :func:`band_context`), and each data line is sliced into one
-    ``cell`` text per band.  With ``open_last`` the last band runs to the
-    end of the line; otherwise text past the last cut is ignored.  Output:
-    the line's columns plus ``band`` (from 0), ``label`` and ``cell``.
-    """
-    ctx = band_context(lines, is_title, labels, is_heading, widths)
-    exploded = ctx.select("*", F.posexplode("_widths").alias("band", "_width"))
-    last = F.col("band") == F.size("_widths") - 1
-    start = F.get(F.col("_cuts"), F.col("band")) + 1
-    cell = F.col("line").substr(start, F.col("_width"))
-    return exploded.select(
-        *lines.columns,
-        F.col("band").cast("int").alias("band"),
-        F.get(F.col("_labels"), F.col("band")).alias("label"),
-        F.when(F.lit(open_last) & last, F.substr("line", start)).otherwise(cell).alias("cell"),
+def _band_of(offset: Column) -> Column:
+    """The band (from 0) that holds a 0-based offset; the last one is open.
+    The offset is handed to the fold, so it is worked out once."""
+    return F.aggregate(
+        F.slice("_ends", F.lit(1), F.greatest(F.size("_ends") - 1, F.lit(0))),
+        F.named_struct(F.lit("at"), offset, F.lit("band"), F.lit(0)),
+        lambda seen, end: F.named_struct(
+            F.lit("at"), seen["at"], F.lit("band"), seen["band"] + F.when(end <= seen["at"], 1).otherwise(0)
+        ),
+        lambda seen: seen["band"],
     )
 
 
-def located_matches(line: Column, pattern: str, groups: int = 0) -> Column:
-    """Every match of ``pattern`` in ``line`` with its 0-based start offset,
-    as an array of ``struct(text, start, g1, ..., gN)`` carrying the first
-    ``groups`` capture groups.
+def sheet_bands(lines: DataFrame) -> DataFrame:
+    """One row per data line and band of :func:`band_lines`: ``band`` (from
+    0), ``label`` and ``cell``, the text of the band's cells.
 
-    The text between matches comes from ``split`` on the same pattern, so
-    the offsets are exact whatever lies between the matches.
+    A cell belongs to the band in which its text starts, so a wide time that
+    pushes the rest of its line to the right is neither cut nor moved.
     """
-    found = F.regexp_extract_all(line, F.lit(pattern), 0)
-    captured = [F.regexp_extract_all(line, F.lit(pattern), g) for g in range(1, groups + 1)]
-    gaps = F.split(line, pattern, -1)
-
-    def start(i: Column) -> Column:
-        before = F.aggregate(F.slice(gaps, F.lit(1), i + 1), F.lit(0), lambda a, g: a + F.length(g))
-        matched = F.aggregate(F.slice(found, F.lit(1), i), F.lit(0), lambda a, m: a + F.length(m))
-        return before + matched
-
-    return F.transform(
-        found,
-        lambda m, i: F.struct(
-            m.alias("text"),
-            start(i).alias("start"),
-            *[F.get(arr, i).alias(f"g{k}") for k, arr in enumerate(captured, start=1)],
-        ),
+    banded = F.transform(
+        "_cells", lambda c: F.struct(_band_of(c["end"] - F.length(F.ltrim(c["text"]))).alias("band"), c["text"].alias("text"))
+    )
+    placed = lines.withColumn("_banded", banded)
+    exploded = placed.select(*DOC_COLUMNS, "page", "block", "row", "_banded", F.posexplode("_labels").alias("band", "label"))
+    own = F.filter("_banded", lambda c: c["band"] == F.col("band"))
+    return exploded.select(
+        *DOC_COLUMNS, "page", "block", "row", F.col("band").cast("int").alias("band"), "label",
+        F.trim(F.array_join(own["text"], "")).alias("cell"),
     )
 
 
 # --- lap-time sheets ---------------------------------------------------------
 
-TITLE_RE = rf"^\s*{NUM} {DRIVER}"
+CAR_TITLE = rf"{NUM} {DRIVER}"
+TITLE_RE = rf"^\s*{CAR_TITLE}"
 TITLE_CAR_RE = rf"({NUM}) ({DRIVER})"
-LAP_HEADING_RE = r"^\s*(?:LAP|NO)\s+TIME\b"
-# A band is two LAP/NO TIME pairs; the cut falls one character after the second TIME.
-LAP_BAND_RE = r".*?TIME.*?TIME."
 # A time has a colon or a dot; a bare number is the next cell's lap.
 LAP_CELL_RE = rf"(?<![\d:.])(\d{{1,3}})(?:\s+(P))?\s+(?=\d+[:.])({TIME_TOKEN})(?![\d:.])"
+LAP_LAYOUT = {
+    "title": CAR_TITLE,
+    "label": TITLE_CAR_RE,
+    "heading": r"(?:LAP|NO)\h+TIME\b",
+    # A band is two LAP/NO TIME pairs; the cut falls one character after the second TIME.
+    "band": r".*?TIME.*?TIME.",
+    "cell": LAP_CELL_RE,
+}
 
 
 def extract_lap_times(sheets: DataFrame) -> DataFrame:
@@ -246,31 +226,22 @@ def extract_lap_times(sheets: DataFrame) -> DataFrame:
     fraction is a duration (``time_ms``); one without is a clock
     (``time_of_day``, as printed).
     """
-    lines = _lines(sheets, LAP_SHEET_KINDS)
-    line = F.col("line")
-    chunks = F.regexp_extract_all(F.concat(line, F.lit(" ")), F.lit(LAP_BAND_RE), 0)
-    ctx = band_context(
-        lines,
-        is_title=line.rlike(TITLE_RE),
-        labels=F.regexp_extract_all(line, F.lit(TITLE_CAR_RE), 1),
-        is_heading=line.rlike(LAP_HEADING_RE),
-        widths=F.transform(chunks, lambda c: F.length(c)),
-    )
-    cells = ctx.select(
-        "sheet_id", "race_id", "session", "_labels", "_cuts",
-        F.explode(located_matches(F.col("line"), LAP_CELL_RE, groups=3)).alias("c"),
+    lines = band_lines(sheets, LAP_SHEET_KINDS, **LAP_LAYOUT)
+    cells = lines.select("sheet_id", "race_id", "session", "_labels", "_ends", F.explode("_cells").alias("c"))
+    cell = partial(F.regexp_extract, "c.text", LAP_CELL_RE + "$")
+    read = cells.select(
+        "sheet_id", "race_id", "session",
+        F.get("_labels", _band_of(F.col("c.end") - F.length(cell(0)))).alias("no"),
+        cell(1).alias("lap"), cell(2).alias("pit"), cell(3).alias("time"),
     )
-    band = F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("c.start"))) - 1
-    t = F.col("c.g3")
-    ms = duration_ms(t)
-    tod = F.when(ms.isNull() & is_clock(t), t)
-    return cells.select(
+    ms = duration_ms(F.col("time"))
+    return read.select(
         "sheet_id", "race_id", "session",
-        _int(F.get(F.col("_labels"), band)).alias("no"),
-        _int(F.col("c.g1")).alias("lap"),
-        (F.col("c.g2") == "P").alias("pit"),
+        _int(F.col("no")).alias("no"),
+        _int(F.col("lap")).alias("lap"),
+        (F.col("pit") == "P").alias("pit"),
         ms.alias("time_ms"),
-        tod.alias("time_of_day"),
+        F.when(ms.isNull() & is_clock(F.col("time")), F.col("time")).alias("time_of_day"),
     ).where(F.col("no").isNotNull() & (F.col("time_ms").isNotNull() | F.col("time_of_day").isNotNull()))
 
 
@@ -299,10 +270,6 @@ def extract_drivers(sheets: DataFrame) -> DataFrame:
 
 # --- history chart -----------------------------------------------------------
 
-HISTORY_TITLE_RE = r"^\s*LAP\s+\d+"
-HISTORY_HEADING_RE = r"^\s*NO\s+GAP\s+TIME"
-# Each band starts at its NO heading; the first also takes any leading spaces.
-HISTORY_BAND_RE = r"(?:^\s*)?NO\b.*?(?=\bNO\b|$)"
 # A history cell is three right-aligned fields: car (2 characters), gap
 # (7: empty, PIT, "k LAP(S)" or seconds) and lap time (10).  A gap of 100 s or
 # more fills its field and touches the car number; an hour-long lap time
@@ -316,10 +283,14 @@ CAR_WIDTH, GAP_WIDTH, TIME_WIDTH = 2, 7, 10
 HISTORY_GAP_RE = r"^(?:PIT|\d+ LAPS?|\d+\.\d{3})?$"
 HISTORY_HEAD_RE = r"^(\d{1,2})(?:\s+(PIT|\d+ LAPS?|\d+\.\d{3}))?$"
 HISTORY_FUSED_HEAD_RE = r"^(\d{1,2})(\d{3}\.\d{3})$"
-
-
-def _band_of(offset: Column) -> Column:
-    return F.size(F.filter(F.col("_cuts"), lambda c: c <= offset)) - 1
+HISTORY_LAYOUT = {
+    "title": r"LAP\h+\d+",
+    "label": r"LAP\s+(\d+)",
+    "heading": r"NO\h+GAP\h+TIME",
+    # Each band starts at its NO heading; the first also takes any leading spaces.
+    "band": r"(?:^\s*)?NO\b.*?(?=\bNO\b|$)",
+    "cell": HISTORY_TIME_RE,
+}
 
 
 def extract_history(sheets: DataFrame) -> DataFrame:
@@ -327,18 +298,12 @@ def extract_history(sheets: DataFrame) -> DataFrame:
     no, lap, pit, time_ms``.  The printed gap is read and discarded, except
     that a ``PIT`` gap marks a pit lap.  A cell belongs to the band (lap) in
     which its car field starts."""
-    lines = _lines(sheets, ["race-history"])
-    line = F.col("line")
-    ctx = band_context(
-        lines,
-        is_title=line.rlike(HISTORY_TITLE_RE),
-        labels=F.regexp_extract_all(line, F.lit(r"LAP\s+(\d+)"), 1),
-        is_heading=line.rlike(HISTORY_HEADING_RE),
-        widths=F.transform(F.regexp_extract_all(line, F.lit(HISTORY_BAND_RE), 0), lambda c: F.length(c)),
-    )
-    times = ctx.select(
-        "sheet_id", "race_id", "session", "line", "_labels", "_cuts",
-        F.explode(located_matches(line, HISTORY_TIME_RE)).alias("t"),
+    lines = band_lines(sheets, ["race-history"], **HISTORY_LAYOUT)
+    cells = lines.select("sheet_id", "race_id", "session", "line", "_labels", "_ends", F.explode("_cells").alias("c"))
+    time = F.regexp_extract("c.text", f"(?:{HISTORY_TIME_RE})$", 0)
+    times = cells.select(
+        "sheet_id", "race_id", "session", "line", "_labels", "_ends",
+        F.struct(time.alias("text"), (F.col("c.end") - F.length(time)).alias("start")).alias("t"),
     )
     # Fixed-width reading.
     time_len = F.length("t.text")
@@ -349,7 +314,7 @@ def extract_history(sheets: DataFrame) -> DataFrame:
     fixed = (car_start >= 0) & car_field.rlike(r"^[ \d]\d$") & gap_field.rlike(HISTORY_GAP_RE)
     # Token reading: from the band start to the lap time.
     time_band = _band_of(F.col("t.start"))
-    band_start = F.get(F.col("_cuts"), time_band)
+    band_start = F.coalesce(F.get("_ends", time_band - 1), F.lit(0))
     seg = F.trim(F.col("line").substr(band_start + 1, F.col("t.start") - band_start))
     spaced, fused = seg.rlike(HISTORY_HEAD_RE), seg.rlike(HISTORY_FUSED_HEAD_RE)
     car = (
@@ -597,41 +562,27 @@ def extract_best_sectors(sheets: DataFrame) -> DataFrame:
 
 def all_sheet_bands(sheets: DataFrame) -> DataFrame:
     """The side-by-side blocks of every current sheet that has them:
-    ``sheet_id, race_id, kind, page, line_no, band, label, cell``.  Lap-time
-    sheets and history charts are sliced at their heading offsets (labels:
-    car number, lap number); maximum-speed and best-sector lines are cut
-    into their groups (labels: trap or sector ordinal)."""
-    lap_lines = _lines(sheets, LAP_SHEET_KINDS)
-    line = F.col("line")
-    laps = sheet_bands(
-        lap_lines,
-        is_title=line.rlike(TITLE_RE),
-        labels=F.regexp_extract_all(line, F.lit(TITLE_CAR_RE), 1),
-        is_heading=line.rlike(LAP_HEADING_RE),
-        widths=F.transform(F.regexp_extract_all(F.concat(line, F.lit(" ")), F.lit(LAP_BAND_RE), 0), lambda c: F.length(c)),
-    )
-    history = sheet_bands(
-        _lines(sheets, ["race-history"]),
-        is_title=line.rlike(HISTORY_TITLE_RE),
-        labels=F.regexp_extract_all(line, F.lit(r"LAP\s+(\d+)"), 1),
-        is_heading=line.rlike(HISTORY_HEADING_RE),
-        widths=F.transform(F.regexp_extract_all(line, F.lit(HISTORY_BAND_RE), 0), lambda c: F.length(c)),
-        open_last=True,
-    )
+    ``sheet_id, race_id, kind, page, block, row, band, label, cell``.  Cells
+    of lap-time sheets and history charts are labelled with the car or lap
+    number above them, ``row`` counting the lines of a block; maximum-speed
+    and best-sector lines are cut into their groups (labels: trap or sector
+    ordinal), ``row`` counting the lines of the document."""
+    laps = sheet_bands(band_lines(sheets, LAP_SHEET_KINDS, **LAP_LAYOUT))
+    history = sheet_bands(band_lines(sheets, ["race-history"], **HISTORY_LAYOUT))
     groups = []
     for kinds, group_re in [(["qualifying-speeds", "race-speeds"], MAX_SPEED_GROUP_RE),
                             (["qualifying-sectors", "race-sectors"], SECTOR_GROUP_RE)]:
         g = _lines(sheets, kinds).where(F.col("line").rlike(LEADING_POS_RE))
         groups.append(
             g.select(
-                "sheet_id", "race_id", "kind", "page", "line_no",
+                "sheet_id", "race_id", "kind", "page", F.lit(1).alias("block"), F.col("line_no").alias("row"),
                 F.posexplode(F.regexp_extract_all("line", F.lit(group_re), 0)).alias("band", "cell"),
             ).select(
-                "sheet_id", "race_id", "kind", "page", "line_no", F.col("band").cast("int").alias("band"),
+                "sheet_id", "race_id", "kind", "page", "block", "row", F.col("band").cast("int").alias("band"),
                 (F.col("band") + 1).cast("string").alias("label"), "cell",
             )
         )
-    cols = ["sheet_id", "race_id", "kind", "page", "line_no", "band", "label", "cell"]
+    cols = ["sheet_id", "race_id", "kind", "page", "block", "row", "band", "label", "cell"]
     out = laps.select(*cols).unionByName(history.select(*cols))
     for g in groups:
         out = out.unionByName(g.select(*cols))

@@ -26,8 +26,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The setting is read from the session; only a local session with no
-    setting gets one of its own (a new temporary folder), and the Spark
-    context's checkpoint directory is pointed there too.
+    setting gets one of its own: a new temporary folder, which the Spark
+    context keeps as its checkpoint directory.
     """
     current = spark.conf.get(_CHECKPOINT_KEY, None)
     if not current:
@@ -40,7 +40,6 @@ def work_dir(spark: SparkSession) -> str:
             "storage before running jobs that write"
         )
     folder = tempfile.mkdtemp(prefix="pitwall-")
-    spark.conf.set(_CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pitwall.catalog import catalog_df, sessions_of
+from pitwall.session import fresh_dir
 
 # <season>/<code>/<code>-<kind>.pdf, the code being the same twice.
 PATH_RE = r"^(\d{4})/([a-z]{3})/([a-z]{3})-([a-z0-9-]+)\.pdf$"
@@ -39,19 +40,29 @@ def parse_paths(sheets: DataFrame) -> DataFrame:
     )
 
 
+def spread(sheets: DataFrame) -> DataFrame:
+    """Deal an archive of fewer parts than the cluster has cores over all of
+    them, since parsing is slow for its size.  Larger archives stay as they lie."""
+    cores = sheets.sparkSession.sparkContext.defaultParallelism
+    return sheets.repartition(cores, "sheet_id") if sheets.rdd.getNumPartitions() < cores else sheets
+
+
 def current_versions(sheets: DataFrame, key: str = "path") -> DataFrame:
     """Keep the current copy of every ``key``: latest ``modified_at``, ties
     by larger ``sheet_id``.
 
-    The winner is chosen on the small columns only (an aggregate with a
-    map-side partial step, so a path archived very many times never lands
-    in one task whole) and the documents are then kept by a semi join on
-    the unique ``sheet_id``.
+    The copies are compared on the small columns only, and the ids of the
+    replaced ones are written first.  They are few, so the optimizer, which
+    then knows their size, sends them to the documents; the texts are
+    shuffled only if there are too many for that.
     """
     winners = sheets.groupBy(key).agg(
         F.max(F.struct("modified_at", "sheet_id")).getField("sheet_id").alias("sheet_id")
     )
-    return sheets.join(winners.select("sheet_id"), "sheet_id", "left_semi")
+    replaced = sheets.select("sheet_id").join(winners, "sheet_id", "left_anti").distinct()
+    path = fresh_dir(sheets.sparkSession, "replaced-sheets")
+    replaced.write.parquet(path)
+    return sheets.where("sheet_id is not null").join(sheets.sparkSession.read.parquet(path), "sheet_id", "left_anti")
 
 
 def read_sheets(sheets: DataFrame, race_id: str | None = None) -> DataFrame:

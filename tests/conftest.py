@@ -26,10 +26,8 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch)
     if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
+        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir", None) or scratch)
     yield s
 
 
