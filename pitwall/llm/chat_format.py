@@ -1,7 +1,7 @@
 """Conversations as token sequences with a loss mask.
 
-Every turn becomes ``[INST]`` role ``[/INST]`` text ``</s>``, and the first
-one starts with ``<s>``.  Roles and texts are encoded separately as plain
+A conversation starts with ``<s>``, and every turn becomes ``[INST]`` role
+``[/INST]`` text ``</s>``.  Roles and texts are encoded separately as plain
 text, and the four marks are reserved ids beyond the vocabulary, so nothing
 said in a conversation can turn into a mark.  Control strings inside texts
 are also escaped, so that the formatted text can be parsed as well.  The loss
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.token_counts import library_tokenizer
+from pitwall.llm.word_table import text_slices
 
 BEGIN, END, OPEN, CLOSE = MARKS = ("<s>", "</s>", "[INST]", "[/INST]")
 TRAINED_ROLE = "assistant"
@@ -59,42 +60,88 @@ def assemble(segments: list[tuple[list[int], bool]]) -> tuple[np.ndarray, np.nda
     return np.array([i for ids, _ in segments for i in ids], "<u4"), np.cumsum(steps)[:-1].astype(np.uint8)
 
 
+def _mark_ids(tokenizer) -> list[int]:
+    """Ids of the marks, which follow those of the vocabulary."""
+    return [tokenizer.get_vocab_size() + k for k in range(len(MARKS))]
+
+
 def format_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids and loss mask of every turn of every conversation.
 
     ``turns`` has columns ``conv_id``, ``turn``, ``role`` and ``text``.
-    Returns a row per row: ``conv_id``, ``position`` (0, 1, ... by turn),
-    ``token_ids`` (little-endian unsigned 32-bit) and ``loss_mask`` (a byte
-    per id).  The rows of a conversation in order are its sequence.  Turns
-    with equal numbers are ordered by role and text, null numbers come first;
-    null roles and texts count as empty; rows with a null ``conv_id`` form one
-    conversation.  Other columns are not read.
+    Returns a row per row, and one before them that begins the conversation:
+    ``conv_id``, ``position`` (-1 for the beginning, then growing by turn,
+    with gaps), ``token_ids`` (little-endian unsigned 32-bit) and
+    ``loss_mask`` (a byte per id).  The rows of a conversation in order are
+    its sequence.  Turns with equal numbers are ordered by role and text, null
+    numbers come first; null roles and texts count as empty; rows with a null
+    ``conv_id`` form one conversation.  Other columns are not read.
+
+    Turns are dealt by ranges, so a very long conversation is encoded by many
+    tasks.
     """
     order = ["conv_id", "turn", "role", "text"]
     rows = turns.select(*(F.col(c).cast("bigint") for c in order[:2]), *(F.coalesce(c, F.lit("")).alias(c) for c in order[2:]))
+    ordered = rows.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
-        begin, end, opening, closing = ([tokenizer.get_vocab_size() + k] for k in range(len(MARKS)))
-        conversation, position = (), 0
-        for batch in batches:
-            ids, _, roles, texts = (c.to_pylist() for c in batch.columns)
+        _, end, opening, closing = ([i] for i in _mark_ids(tokenizer))
+        for part in (p for b in batches for p in text_slices(b)):
+            roles = part.column("role").to_pylist()
             coded = [
                 [e.ids for e in tokenizer.encode_batch_fast([escape(t) for t in column], add_special_tokens=False)]
-                for column in (roles, texts)
+                for column in (roles, part.column("text").to_pylist())
+            ]
+            marked = [
+                assemble([(opening, False), (role_ids, False), (closing, False), (text_ids, role == TRAINED_ROLE), (end, False)])
+                for role, role_ids, text_ids in zip(roles, *coded, strict=True)
             ]
-            out = []
-            for conv_id, role, role_ids, text_ids in zip(ids, roles, *coded, strict=True):
-                position = position + 1 if conversation == (conv_id,) else 0
-                conversation = (conv_id,)
-                marked = [(opening, False), (role_ids, False), (closing, False), (text_ids, role == TRAINED_ROLE), (end, False)]
-                tokens, mask = assemble(marked if position else [(begin, False), *marked])
-                out.append((conv_id, position, tokens.tobytes(), mask.tobytes()))
-            columns = list(zip(*out, strict=True)) or [()] * 4
-            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["conv_id", "position", "token_ids", "loss_mask"])
+            packed = [pa.array([m[k].tobytes() for m in marked], pa.binary()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("conv_id"), part.column("position"), *packed], ["conv_id", "position", "token_ids", "loss_mask"]
+            )
+
+    said = ordered.select("conv_id", F.monotonically_increasing_id().alias("position"), "role", "text").mapInArrow(run, TURNS)
+    begin, mask = assemble([(_mark_ids(_tokenizer(tokenizer_file))[:1], False)])
+    return said.union(
+        rows.select("conv_id").distinct().select("conv_id", F.lit(-1), F.lit(begin.tobytes()), F.lit(mask.tobytes()))
+    )
+
+
+def read_turns(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
+    """The texts that formatted conversations hold, unescaped.
 
-    return rows.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(run, TURNS)
+    Returns a row per row: ``conv_id``, ``position``, ``role`` and ``text``
+    (null for the beginning of a conversation), ``trained`` (the text under
+    the loss mask) and ``chars`` (length with marks and escapes).
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(tokenizer_file)
+        size = tokenizer.get_vocab_size()
+
+        def decode(ids: np.ndarray) -> str:
+            return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+        def read(tokens: bytes, mask: bytes) -> tuple:
+            ids, trained = np.frombuffer(tokens, "<u4"), np.frombuffer(mask, np.uint8).astype(bool)
+            marks = np.flatnonzero(ids >= size)
+            chars = sum(len(MARKS[ids[m] - size]) for m in marks)
+            if len(marks) == 1:
+                return None, None, "", chars
+            opening, closing, end = marks
+            role, text = decode(ids[opening + 1 : closing]), decode(ids[closing + 1 : end])
+            return unescape(role), unescape(text), unescape(decode(ids[trained])), chars + len(role) + len(text)
+
+        names = ["conv_id", "position", "role", "text", "trained", "chars"]
+        types = [pa.string(), pa.string(), pa.string(), pa.int64()]
+        for batch in batches:
+            found = [read(*r) for r in zip(*(batch.column(c).to_pylist() for c in ("token_ids", "loss_mask")), strict=True)]
+            columns = [pa.array([r[k] for r in found], t) for k, t in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("position"), *columns], names)
+
+    return formatted.mapInArrow(run, "conv_id bigint, position bigint, role string, text string, trained string, chars bigint")
 
 
 class _Digest:
@@ -104,6 +151,14 @@ class _Digest:
         self.conv_id, self.turns, self.loss_chars, self.chars = conv_id, 0, 0, 0
         self.said, self.trained = hashlib.sha256(), hashlib.sha256()
 
+    def add(self, role: str | None, text: str | None, trained: str, chars: int) -> None:
+        self.chars += chars
+        if role is not None:
+            self.turns += 1
+            self.said.update(f"{role}\n{text}\n".encode())
+            self.trained.update(trained.encode())
+            self.loss_chars += len(trained)
+
     def row(self) -> tuple:
         return self.conv_id, self.turns, self.said.hexdigest(), self.loss_chars, self.trained.hexdigest(), self.chars
 
@@ -114,45 +169,32 @@ def conversation_digests(formatted: DataFrame, tokenizer_file: str) -> DataFrame
     Returns per conversation: ``conv_id``, ``n_turns``, ``turns_sha256`` (of
     role, line end, text, line end for each turn), ``loss_chars`` and
     ``loss_sha256`` (of all text under the loss mask) and ``formatted_chars``
-    (of the formatted text with marks and escapes).  Turns stream through in
-    order, so a conversation may be of any length.
+    (of the formatted text with marks and escapes).  A digest needs its texts
+    one after another, so only the hashing of a conversation is one task's
+    work; the turns stream through, and it may be of any length.
     """
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
-        size = tokenizer.get_vocab_size()
-        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-        types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-        current = None
-
-        def decode(ids: np.ndarray) -> str:
-            return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
         def table(done: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([r[k] for r in done], t) for k, t in enumerate(types)], names)
 
+        current = None
         for batch in batches:
             done = []
-            for conv_id, _, tokens, mask in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for conv_id, _, *turn in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if current is None or current.conv_id != conv_id:
                     done += [current.row()] if current else []
                     current = _Digest(conv_id)
-                ids, trained = np.frombuffer(tokens, "<u4"), np.frombuffer(mask, np.uint8).astype(bool)
-                marks = np.flatnonzero(ids >= size)
-                opening, closing, end = marks[-3:]
-                role, text = decode(ids[opening + 1 : closing]), decode(ids[closing + 1 : end])
-                loss = unescape(decode(ids[trained]))
-                current.turns += 1
-                current.said.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
-                current.trained.update(loss.encode())
-                current.loss_chars += len(loss)
-                current.chars += len(role) + len(text) + sum(len(MARKS[ids[m] - size]) for m in marks)
+                current.add(*turn)
             yield table(done)
         if current:
             yield table([current.row()])
 
     return (
-        formatted.repartition("conv_id")
+        read_turns(formatted, tokenizer_file)
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "position")
         .mapInArrow(
             run,

@@ -110,3 +110,18 @@ def test_the_loss_mask_covers_assistant_texts(spark, tokenizer_dir):
     assert found[1].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
     assert found[1].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
     assert found[None].loss_chars == 4
+
+
+def test_a_long_conversation_is_encoded_in_parts_and_read_in_order(spark, tokenizer_dir):
+    import hashlib
+
+    # Made-up turns: one conversation has most of them.
+    said = [(7, n, ("user", "assistant")[n % 2], f"line {n}</s>" * (n % 5)) for n in range(600)] + [(8, 0, "user", "hello")]
+    df = spark.createDataFrame(said[::-1], "conv_id int, turn int, role string, text string")
+    file = f"{tokenizer_dir}/byte_bpe_50k.json"
+    formatted = chat_format.format_conversations(df, file)
+    found = {r.conv_id: r for r in chat_format.conversation_digests(formatted, file).collect()}
+    whole = "".join(f"{role}\n{text}\n" for c, _, role, text in said if c == 7)
+    assert found[7].n_turns == 600 and found[7].turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+    assert found[8].n_turns == 1 and found[8].loss_chars == 0
+    assert formatted.where("position < 0").count() == 2
