@@ -29,7 +29,7 @@ from pitwall.plans import cascade as CA
 from pitwall.plans import exports as EX
 from pitwall.plans import ingest as I
 from pitwall.plans.concurrency import per_table
-from pitwall.session import fresh_dir
+from pitwall.session import fresh_dir, scratch_dir
 from pitwall.sources import dimensions as DIM
 from pitwall.sources import documents as D
 from pitwall.sources import schedule as SC
@@ -325,12 +325,12 @@ STORED_TYPED = ["drivers", "lap_times", "race_history", "lap_chart", "race_resul
 def _import(spark: SparkSession, root: str, name: str, seed: list[str], group: str | None = None):
     t = Tables(spark, root)
     out = fresh_dir(spark, name)
-    store, staging = f"{out}/store", f"{out}/staging"
+    store, report = f"{out}/store", f"{out}/report"
     I.seed_store({n: t.get(n) for n in seed}, store)
     sheets = _current_sheets(spark, root)
     if group is not None:
         sheets = S.select_sheets(sheets, group=group)
-    return I.ingest(sheets, t.races, store, staging, fresh=not seed), store
+    return I.ingest(sheets, t.races, store, report, fresh=not seed), store
 
 
 def ingest_sheets_job(spark: SparkSession, root: str) -> DataFrame:
@@ -352,22 +352,18 @@ def replace_races_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace lap_times unit by unit with newly extracted laps; the table."""
     t = Tables(spark, root)
     out = fresh_dir(spark, "replace-laps")
-    store, staging = f"{out}/store", f"{out}/staging"
+    store, report = f"{out}/store", f"{out}/report"
     I.seed_store({"lap_times": t.lap_times}, store)
-    I.ingest(_current_sheets(spark, root), t.races, store, staging, tables=["lap_times"])
+    I.ingest(_current_sheets(spark, root), t.races, store, report, tables=["lap_times"])
     return I.stored_table(spark, store, "lap_times")
 
 
 def unparsed_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    """Current sheets that yield no rows.  The current sheets are cached once
-    for the twelve extractions (otherwise each would scan the archive), and
-    the small report is written before the cache is released."""
+    """Current sheets that yield no rows.  They are stored by kind first, so
+    that each of the twelve extractions reads only its own."""
     out = fresh_dir(spark, "unparsed")
-    sheets = _current_sheets(spark, root).persist()
-    try:
-        I.unparsed_sheets(sheets).write.mode("overwrite").parquet(out)
-    finally:
-        sheets.unpersist()
+    with scratch_dir(spark, "sheets-by-kind") as path:
+        I.unparsed_sheets(I.by_kind(_current_sheets(spark, root), path)).write.parquet(out)
     return spark.read.parquet(out)
 
 

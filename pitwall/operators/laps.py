@@ -146,71 +146,15 @@ def lap_delta(laps: DataFrame) -> DataFrame:
     return _delta_ms(laps).select("race_id", "no", "lap", (F.col("diff_ms") / 1000).alias("diff"))
 
 
-# Laps per bucket of the running sums below.
-LAP_BUCKET = 32
-
-
-def bucketed_running(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    value: str,
-    peers: bool = False,
-    width: int = LAP_BUCKET,
-) -> DataFrame:
-    """Adds ``run_sum`` (running sum of ``value`` over ``order`` within
-    ``keys``; NULL while every value so far is NULL) and ``run_n`` (running
-    row count).  ``order[0]`` must be a lap number.
-
-    Rows are cut into buckets of ``width`` laps: each bucket's total is a
-    partial aggregate, the totals of earlier buckets give an offset, and
-    the running window is keyed by ``keys`` plus the bucket.  A key holding
-    a very large number of rows is thus spread over many window partitions
-    instead of one.  With ``peers`` rows equal in ``order`` share their sum
-    (a range frame), as ``<=`` on the lap would.
-    """
-    d = df.withColumn("_bucket", F.floor(F.col(order[0]) / width))
-    totals = d.groupBy(*keys, "_bucket").agg(
-        F.sum(value).alias("_t_sum"), F.count(value).alias("_t_nn"), F.count(F.lit(1)).alias("_t_n")
-    )
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_bucket",
-        F.coalesce(F.sum("_t_sum").over(before), F.lit(0)).alias("_o_sum"),
-        F.coalesce(F.sum("_t_nn").over(before), F.lit(0)).alias("_o_nn"),
-        F.coalesce(F.sum("_t_n").over(before), F.lit(0)).alias("_o_n"),
-    )
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    frame = (
-        inner.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        if peers
-        else inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = d.select(
-        "*",
-        F.sum(value).over(frame).alias("_i_sum"),
-        F.count(value).over(frame).alias("_i_nn"),
-        (F.count(F.lit(1)).over(frame) if peers else F.row_number().over(inner)).alias("_i_n"),
-    )
-    joined = within.join(offsets, [*keys, "_bucket"], "inner")
-    run_sum = F.when(
-        F.col("_o_nn") + F.col("_i_nn") > 0, F.col("_o_sum") + F.coalesce(F.col("_i_sum"), F.lit(0))
-    )
-    return joined.select(
-        *df.columns, run_sum.alias("run_sum"), (F.col("_o_n") + F.col("_i_n")).alias("run_n")
-    )
-
-
 def cumulative_delta(laps: DataFrame) -> DataFrame:
     """Running sum of :func:`lap_delta` per car over laps ``<=`` this one
     (laps repeated at the same number are peers), in seconds to 3 decimals.
 
-    The sum is taken over integer milliseconds, so it is exact; it is
-    computed in lap buckets (:func:`bucketed_running`).
+    The sum is taken over integer milliseconds, so it is exact.  A window
+    holds the laps of one car in one race.
     """
-    d = _delta_ms(laps)
-    r = bucketed_running(d, ["race_id", "no"], ["lap"], "diff_ms", peers=True)
-    return r.select("race_id", "no", "lap", (F.col("run_sum") / 1000).alias("cum_diff"))
+    so_far = Window.partitionBy("race_id", "no").orderBy("lap").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return _delta_ms(laps).select("race_id", "no", "lap", (F.sum("diff_ms").over(so_far) / 1000).alias("cum_diff"))
 
 
 def _crosstab(values: DataFrame, value: str, cars: list[int] | None, fmt) -> DataFrame:

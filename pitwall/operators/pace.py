@@ -4,11 +4,10 @@ laps and the race trace)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import surname
-from pitwall.operators.laps import bucketed_running
 
 RESULT_COLUMNS = ["race_id", "pos", "no", "driver", "total_ms", "laps"]
 
@@ -18,15 +17,15 @@ def classified(race_results: DataFrame) -> DataFrame:
     return race_results.where(F.col("pos") > 0).select(*RESULT_COLUMNS)
 
 
-def ranked_finishers(race_results: DataFrame, n: int = 10) -> DataFrame:
+def ranked_finishers(race_results: DataFrame, n: int, *more: Column) -> DataFrame:
     """The first ``n`` classified finishers of every race with their rank
-    ``rn`` (by position, ties by car number); ``rn = 1`` is the winner.
+    ``rn`` (by position, ties by car number) and ``more`` columns over that order.
 
     ``row_number() <= n`` is planned as a window group limit, which also
     trims each race map-side before the shuffle.
     """
     w = Window.partitionBy("race_id").orderBy("pos", "no")
-    return classified(race_results).withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
+    return classified(race_results).select("*", F.row_number().over(w).alias("rn"), *more).where(F.col("rn") <= n)
 
 
 def top_finishers(race_results: DataFrame, n: int = 10) -> DataFrame:
@@ -58,24 +57,23 @@ def _series(laps: DataFrame, cars: DataFrame) -> DataFrame:
     by time) as ``idx``, with the running total of milliseconds ``cum_ms``.
 
     ``cars`` holds ``race_id, no, pos, label`` and any per-race constants.
-    The ordinal and the running total are computed in lap buckets, so one
-    car with a very long series is spread over several window partitions.
     """
     timed = laps.where(F.col("time_ms").isNotNull()).select("race_id", "no", "lap", "time_ms")
-    j = timed.join(cars, ["race_id", "no"], "inner")
-    r = bucketed_running(j, ["race_id", "no"], ["lap", "time_ms"], "time_ms")
-    return r.withColumnRenamed("run_n", "idx").withColumnRenamed("run_sum", "cum_ms")
+    w = Window.partitionBy("race_id", "no").orderBy("lap", "time_ms")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return timed.join(cars, ["race_id", "no"], "inner").select(
+        "*", F.row_number().over(w).alias("idx"), F.sum("time_ms").over(so_far).alias("cum_ms")
+    )
 
 
 def _chart_cars(race_results: DataFrame, n: int) -> DataFrame:
     """The chart's cars with the official winner's time and laps per race,
     both from one ranking of the classification."""
-    ranked = ranked_finishers(race_results, n)
-    winner = ranked.where(F.col("rn") == 1).select(
-        "race_id", F.col("total_ms").alias("win_ms"), F.col("laps").alias("win_laps")
+    w = Window.partitionBy("race_id").orderBy("pos", "no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    winner = [F.first("total_ms").over(w).alias("win_ms"), F.first("laps").over(w).alias("win_laps")]
+    return ranked_finishers(race_results, n, *winner).select(
+        "race_id", "no", "pos", surname("driver").alias("label"), "win_ms", "win_laps"
     )
-    cars = ranked.select("race_id", "no", "pos", surname("driver").alias("label"))
-    return cars.join(winner, "race_id", "inner")
 
 
 def lap_series(laps: DataFrame, race_results: DataFrame, n: int = 10) -> DataFrame:

@@ -29,6 +29,7 @@ from pitwall.catalog import KIND_TABLE, LAP_SHEET_KINDS
 from pitwall.operators import extract as X
 from pitwall.operators import quality as Q
 from pitwall.plans.concurrency import per_table
+from pitwall.session import scratch_dir
 from pitwall.sources.tables import read_table, table_path
 
 EXTRACTORS = {
@@ -174,48 +175,50 @@ def seed_store(tables: dict[str, DataFrame], store_root: str) -> None:
     per_table(lambda item: write_units(item[1], store_root, item[0], fresh=True), list(tables.items()))
 
 
+def by_kind(sheets: DataFrame, path: str) -> DataFrame:
+    """The sheets written to ``path`` and read back, each file sorted by kind.
+
+    A job that asks for a few kinds then skips the pages of all others, and
+    no text is shuffled.
+    """
+    sheets.sortWithinPartitions("kind").write.parquet(path)
+    return sheets.sparkSession.read.schema(sheets.schema).parquet(path)
+
+
 def ingest(
     sheets: DataFrame,
     races: DataFrame,
     store_root: str,
-    staging_root: str,
+    report_path: str,
     tables: list[str] | None = None,
     fresh: bool = False,
-    cached: bool = False,
 ) -> DataFrame:
-    """Import current sheets into the store and return the load report
-    (written next to the store, so reading it does not repeat the import).
-    ``fresh`` means the store holds none of the tables yet; ``cached``, that
-    the caller has cached the sheets and releases them."""
+    """Import current sheets into the store and return the load report, which
+    is written to ``report_path``.  ``fresh`` means the store holds none of
+    the tables yet.  Staged rows are removed at the end."""
     spark = sheets.sparkSession
-    if not cached:
-        sheets = sheets.persist()
-    try:
-        wanted = tables or schemas.TYPED_TABLES
+    wanted = tables or schemas.TYPED_TABLES
+    with scratch_dir(spark, "import") as staging:
+        sheets = by_kind(sheets, f"{staging}/_sheets")
         # Only tables fed by the kinds present are extracted (at most 21
         # distinct kinds come back to the driver).
         kinds = {r.kind for r in sheets.select("kind").distinct().collect()}
         fed = {t for k, t in ROUTES if k in kinds}
         names = [n for n in wanted if n in fed]
         if names:
-            staged, stats = stage(sheets, staging_root, names)
+            staged, stats = stage(sheets, staging, names)
             units = touched_units(sheets).where(F.col("table").isin(names))
         else:
             staged, stats = {}, spark.createDataFrame([], STATS_SCHEMA)
             units = spark.createDataFrame([], "table string, race_id string, session string")
-        report = unit_report(units, stats, races)
-        report_path = table_path(staging_root, "_load_report")
-        report.write.mode("overwrite").parquet(report_path)
+        unit_report(units, stats, races).write.mode("overwrite").parquet(report_path)
         report = spark.read.parquet(report_path)
         load(staged, report, store_root, fresh)
-        if fresh:
-            for name in wanted:
-                if name not in staged:
-                    write_units(spark.createDataFrame([], schemas.TABLES[name]), store_root, name, fresh=True)
-        return report.select(*REPORT_COLUMNS)
-    finally:
-        if not cached:
-            sheets.unpersist()
+    if fresh:
+        for name in wanted:
+            if name not in staged:
+                write_units(spark.createDataFrame([], schemas.TABLES[name]), store_root, name, fresh=True)
+    return report.select(*REPORT_COLUMNS)
 
 
 def stored_table(spark: SparkSession, store_root: str, name: str) -> DataFrame:

@@ -81,15 +81,11 @@ def start_sheet_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         versions = s.read.schema(VERSIONS_SCHEMA).parquet(versions_path)
-        newer = newer_sheets(batch, versions, batch_id).persist()
-        try:
-            staging = f"{state_root}/staging/batch={batch_id}"
-            report = I.ingest(newer, races(), store_root, staging, cached=True)
-            _write_batch(report.withColumn("batch_id", F.lit(batch_id).cast("long")), reports_path)
-            accepted = newer.select("path", "sheet_id", "modified_at", F.lit(batch_id).cast("long").alias("batch_id"))
-            _write_batch(accepted, versions_path)
-        finally:
-            newer.unpersist()
+        newer = newer_sheets(batch, versions, batch_id)
+        report = I.ingest(newer, races(), store_root, f"{state_root}/batch-reports/batch={batch_id}")
+        _write_batch(report.withColumn("batch_id", F.lit(batch_id).cast("long")), reports_path)
+        accepted = newer.select("path", "sheet_id", "modified_at", F.lit(batch_id).cast("long").alias("batch_id"))
+        _write_batch(accepted, versions_path)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -41,8 +41,7 @@ def races(spark, *ids):
 
 
 def run(spark, store, docs, known):
-    staging = fresh_dir(spark, "staging")
-    return I.ingest(sheets(spark, docs), races(spark, *known), store, staging)
+    return I.ingest(sheets(spark, docs), races(spark, *known), store, fresh_dir(spark, "report"))
 
 
 def report_of(df):

@@ -53,25 +53,22 @@ def test_other_races_do_not_change_results(spark, sf0001, sf001):
     assert sorted(map(tuple, combined.collect())) == sorted(map(tuple, small.collect()))
 
 
-def test_bucketed_running_equals_one_window(spark):
+def test_running_sums_of_a_long_series(spark):
     import random
 
-    from pyspark.sql import Window
-
-    from pitwall.operators.laps import bucketed_running
-
     rnd = random.Random(7)
-    # One very long made-up series (a hot key) and a short one, with repeated laps and nulls.
-    rows = [("hot-2031", 1, lap, rnd.choice([None, rnd.randint(-5000, 5000)])) for lap in range(1, 700) for _ in (0, 1)]
-    rows += [("oth-2031", 2, lap, rnd.randint(60000, 90000)) for lap in range(1, 40)]
-    df = spark.createDataFrame(rows, "race_id string, no int, lap int, v long")
-    for peers in (True, False):
-        got = bucketed_running(df, ["race_id", "no"], ["lap", "v"], "v", peers=peers, width=16)
-        w = Window.partitionBy("race_id", "no").orderBy("lap", "v")
-        frame = w.rangeBetween(Window.unboundedPreceding, 0) if peers else w.rowsBetween(Window.unboundedPreceding, 0)
-        n = F.count(F.lit(1)).over(frame) if peers else F.row_number().over(w)
-        want = df.select("*", F.sum("v").over(frame).alias("run_sum"), n.alias("run_n"))
-        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    # Two made-up cars, one with very many laps; some laps are repeated and some have no time.
+    rows = [("hot-2031", 1, lap, False, rnd.choice([None, rnd.randint(60000, 90000)])) for lap in range(1, 700) for _ in (0, 1)]
+    rows += [("hot-2031", 2, lap, False, rnd.randint(60000, 90000)) for lap in range(1, 40)]
+    laps = spark.createDataFrame(rows, "race_id string, no int, lap int, pit boolean, time_ms long")
+    diffs = [(r.no, r.lap, r["diff"]) for r in L.lap_delta(laps).collect()]
+    for no, lap, total in L.cumulative_delta(laps).select("no", "lap", "cum_diff").collect():
+        known = [d for n, at, d in diffs if n == no and at <= lap and d is not None]
+        assert (total is None) == (not known) and abs((total or 0) - sum(known)) < 1e-6
+    result = (1, None, "A. ALDER", "GBR", "Team", 700, 50_000_000, None, None, None, None, None)
+    series = P.lap_series(laps, spark.createDataFrame([("hot-2031", result[0], result[1], 1, *result[2:])], RACE_RESULTS)).collect()
+    times = sorted((lap, ms) for _, no, lap, _, ms in rows if no == 1 and ms is not None)
+    assert sorted((r.idx, r.lap, round(r.secs * 1000)) for r in series) == [(i, *x) for i, x in enumerate(times, 1)]
 
 
 @settings(max_examples=5, deadline=None)

@@ -57,7 +57,7 @@ def test_stream_writes_the_same_tables_as_one_import(spark, sf0001):
     out = fresh_dir(spark, "stream")
     run_stream(spark, src, t.races, out)
     batch = fresh_dir(spark, "batch")
-    I.ingest(read_sheets(t.sheets), t.races, f"{batch}/store", f"{batch}/staging", fresh=True)
+    I.ingest(read_sheets(t.sheets), t.races, f"{batch}/store", f"{batch}/report", fresh=True)
     for name in ["drivers", "lap_times", "race_history", "race_results", "max_speeds"]:
         streamed = sorted(map(tuple, I.stored_table(spark, f"{out}/store", name).collect()), key=str)
         once = sorted(map(tuple, I.stored_table(spark, f"{batch}/store", name).collect()), key=str)
