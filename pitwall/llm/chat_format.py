@@ -88,14 +88,13 @@ def format_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = _tokenizer(tokenizer_file)
         _, end, opening, closing = ([i] for i in _mark_ids(tokenizer))
         for part in (p for b in batches for p in text_slices(b)):
-            roles = part.column("role").to_pylist()
-            coded = [
-                [e.ids for e in tokenizer.encode_batch_fast([escape(t) for t in column], add_special_tokens=False)]
-                for column in (roles, part.column("text").to_pylist())
-            ]
+            roles, texts = (part.column(c).to_pylist() for c in ("role", "text"))
+            said = list(dict.fromkeys(roles))  # few, so each is encoded once
+            coded = [e.ids for e in tokenizer.encode_batch_fast([escape(t) for t in said + texts], add_special_tokens=False)]
+            role_ids = dict(zip(said, coded, strict=False))
             marked = [
-                assemble([(opening, False), (role_ids, False), (closing, False), (text_ids, role == TRAINED_ROLE), (end, False)])
-                for role, role_ids, text_ids in zip(roles, *coded, strict=True)
+                assemble([(opening, False), (role_ids[role], False), (closing, False), (ids, role == TRAINED_ROLE), (end, False)])
+                for role, ids in zip(roles, coded[len(said) :], strict=True)
             ]
             packed = [pa.array([m[k].tobytes() for m in marked], pa.binary()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(
@@ -121,8 +120,12 @@ def read_turns(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = _tokenizer(tokenizer_file)
         size = tokenizer.get_vocab_size()
 
+        @lru_cache(maxsize=16)  # roles recur, and a trained text is read twice
+        def text_of(ids: bytes) -> str:
+            return tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
+
         def decode(ids: np.ndarray) -> str:
-            return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+            return text_of(ids.tobytes())
 
         def read(tokens: bytes, mask: bytes) -> tuple:
             ids, trained = np.frombuffer(tokens, "<u4"), np.frombuffer(mask, np.uint8).astype(bool)
