@@ -14,6 +14,8 @@ can match.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ BROADCAST_ROWS = 500_000
 
 def _words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _hash_at(words: Column, i: Column) -> Column:
@@ -80,10 +82,12 @@ def _step(items: DataFrame) -> int:
     """The widest step that meets a shared shingle in every window that can match.
 
     Of n shingles, a similar window lacks at most the share (1 - s) / (1 + s),
-    and among any n in a row at least n // step are tested.
+    and among any n in a row at least n // step are tested.  A document that is
+    shorter than the item is one window, of at least the share s of its size.
     """
     lacking = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
-    sizes = [r[0] for r in items.select(F.size("hashes")).distinct().collect()]
+    whole = [r[0] for r in items.select(F.size("hashes")).distinct().collect()]
+    sizes = {n for size in whole for n in range(math.ceil(size * MIN_SIMILARITY - 1e-9), size + 1)}
     return max((k for k in range(1, MAX_STEP + 1) if all(n // k > int(n * lacking + 1e-9) for n in sizes)), default=1)
 
 
@@ -96,7 +100,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of fewer than five words, null texts and null ids are never reported;
     repeated rows are reported once.  Other columns are not read.
     """
-    items = benchmark.select("item_id", F.array_remove(_words(F.col("text")), "").alias("passage"))
+    items = benchmark.select("item_id", _words(F.col("text")).alias("passage"))
     items = items.where("item_id is not null").where(F.size("passage") >= SHINGLE_WORDS).distinct()
     items = stored(_with_shingles(items), "benchmark-items")
     step = _step(items)
@@ -121,15 +125,17 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         split.join(places, "doc_id")
         .select("doc_id", "words", F.explode("places").alias("p"))
         .select("doc_id", "words", "p.n_words", F.greatest(F.lit(0), F.least("p.start", F.size("words") - F.col("p.n_words"))).alias("start"))
-        .select("doc_id", "start", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("passage"))
+        .select("doc_id", "start", "n_words", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("passage"))
         .where(F.size("passage") >= SHINGLE_WORDS)
     )
     windows = stored(_with_shingles(windows.repartition("doc_id", "start")), "windows")
 
-    def keyed(df: DataFrame, *columns: str) -> DataFrame:
-        return df.select(*columns, F.size("passage").alias("n_words"), "simhash", "shingles", "blocks", F.explode("blocks").alias("block"))
+    def keyed(df: DataFrame, *columns: Column | str) -> DataFrame:
+        return df.select(*columns, "simhash", "shingles", "blocks", F.explode("blocks").alias("block"))
 
-    w, i = keyed(windows, "doc_id", "start").alias("w"), keyed(items, "item_id").alias("i")
+    # A window has the length of its item, or is a whole document that is shorter.
+    w = keyed(windows, "doc_id", "start", "n_words").alias("w")
+    i = keyed(items, "item_id", F.size("passage").alias("n_words")).alias("i")
     bits = F.bit_count(F.col("w.simhash").bitwiseXOR(F.col("i.simhash")))
     same_block = (F.col("w.n_words") == F.col("i.n_words")) & (F.col("w.block") == F.col("i.block"))
     # A pair that agrees in several blocks is verified at the first of them.

@@ -90,3 +90,12 @@ def test_benchmark_items_and_near_copies_are_found(spark, docs):
     found = decontamination.contaminated_passages(docs(rows + rows[:5]), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == brute_force(rows, items)
     assert len(found) >= 24 and all(r.similarity >= 0.8 for r in found)
+
+
+def test_a_document_shorter_than_the_item_is_found(spark, docs):
+    item = words(50, 72)
+    start = " ".join(item.split()[:45])
+    found = decontamination.contaminated_passages(
+        docs([(1, start), (2, f'"{start}."'), (3, " ".join(item.split()[:30]))]), spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    ).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, round(r.similarity, 2)) for r in found) == [(1, 7, 0, 0.89), (2, 7, 0, 0.89)]
