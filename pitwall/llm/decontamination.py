@@ -1,15 +1,16 @@
 """Benchmark passages inside training documents.
 
-Windows as long as a benchmark item are compared with the items by SimHash.
-Blocks of the fingerprints index the items: fingerprints that differ in at
-most ``MAX_BITS`` bits agree in at least one of ``MAX_BITS + 1`` blocks.  The
-pairs found are verified by the exact similarity of their five-word shingles,
-weighted by how often each occurs.
+Windows as long as a benchmark item are compared with it by the exact
+similarity of their five-word shingles, weighted by how often each occurs.
 
 A window can only reach the least similarity if it shares nearly all of the
 item's shingles.  So some shingle among any few in a row must be the item's,
-and testing every few words of a document finds every place where a window
-can match.  Everything runs as DataFrame expressions.
+and testing every few words of a document finds every item that it can
+contain.  Around such a shingle, every window with enough of the item's
+shingles is compared, so neither moved nor changed words hide a copy.  The
+distance of the SimHash fingerprints is reported, but decides nothing: a copy
+that is just similar enough can differ in any number of bits.  Everything
+runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pitwall.llm.storage import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-MAX_BITS = 15
 MAX_STEP = 8
 #: Benchmark shingles that are sent to every executor; more are shuffled.
 BROADCAST_ROWS = 500_000
@@ -51,21 +51,12 @@ def _simhash(hashes: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), lambda bits, b: bits.bitwiseOR(bit(b)))
 
 
-def _with_shingles(df: DataFrame) -> DataFrame:
-    """Adds shingles, fingerprint and its indexed blocks for the column ``passage``."""
-    starts = _starts(F.size("passage"))
-    hashes = F.transform(starts, lambda i: _hash_at(F.col("passage"), i))
-    edges = [64 * k // (MAX_BITS + 1) for k in range(MAX_BITS + 2)]
-    blocks = [
-        F.shiftrightunsigned("simhash", a).bitwiseAND(F.lit((1 << (b - a)) - 1)) + F.lit(k << 32)
-        for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
-    ]
-    return (
-        df.withColumn("hashes", hashes)
-        .withColumn("simhash", _simhash(F.col("hashes")))
-        .withColumn("shingles", F.transform(starts, lambda i: F.array_join(F.slice("passage", i + 1, SHINGLE_WORDS), " ")))
-        .withColumn("blocks", F.array(*blocks))
-    )
+def _hashes(words: Column) -> Column:
+    return F.transform(_starts(F.size(words)), lambda i: _hash_at(words, i))
+
+
+def _shingles(words: Column) -> Column:
+    return F.transform(_starts(F.size(words)), lambda i: F.array_join(F.slice(words, i + 1, SHINGLE_WORDS), " "))
 
 
 def _similarity(a: Column, b: Column) -> Column:
@@ -74,7 +65,9 @@ def _similarity(a: Column, b: Column) -> Column:
     def count(shingles: Column, s: Column) -> Column:
         return F.size(F.filter(shingles, lambda x: x == s))
 
-    shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, s: n + F.least(count(a, s), count(b, s)))
+    common = F.array_intersect(a, b)
+    repeated = F.aggregate(common, F.lit(0), lambda n, s: n + F.least(count(a, s), count(b, s)))
+    shared = F.when(F.size(F.array_distinct(b)) == F.size(b), F.size(common)).otherwise(repeated)
     return shared / (F.size(a) + F.size(b) - shared)
 
 
@@ -86,7 +79,7 @@ def _step(items: DataFrame) -> int:
     shorter than the item is one window, of at least the share s of its size.
     """
     lacking = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
-    whole = [r[0] for r in items.select(F.size("hashes")).distinct().collect()]
+    whole = [r[0] for r in items.select("n").distinct().collect()]
     sizes = {n for size in whole for n in range(math.ceil(size * MIN_SIMILARITY - 1e-9), size + 1)}
     return max((k for k in range(1, MAX_STEP + 1) if all(n // k > int(n * lacking + 1e-9) for n in sizes)), default=1)
 
@@ -102,13 +95,13 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("passage"))
     items = items.where("item_id is not null").where(F.size("passage") >= SHINGLE_WORDS).distinct()
-    items = stored(_with_shingles(items), "benchmark-items")
+    items = items.withColumn("item_hashes", _hashes(F.col("passage"))).withColumn("item_shingles", _shingles(F.col("passage")))
+    items = items.select("item_id", F.size("item_hashes").alias("n"), "item_hashes", "item_shingles")
+    items = stored(items, "benchmark-items")
     step = _step(items)
-    item_shingles = items.select(
-        F.size("passage").alias("n_words"), F.posexplode("hashes").alias("item_at", "hash")
-    ).distinct()
-    if (items.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= BROADCAST_ROWS:
-        item_shingles = F.broadcast(item_shingles)
+    item_shingles = items.select("item_id", "n", F.explode("item_hashes").alias("hash")).distinct()
+    if (items.agg(F.sum("n")).first()[0] or 0) <= BROADCAST_ROWS:
+        items, item_shingles = F.broadcast(items), F.broadcast(item_shingles)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
     split = texts.select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
@@ -118,33 +111,41 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.transform(_starts(F.size("words"), step), lambda i: F.struct(i.alias("at"), _hash_at(F.col("words"), i).alias("hash")))
         ).alias("s"),
     ).select("doc_id", "s.at", "s.hash")
-    places = tested.join(item_shingles, "hash").select("doc_id", "n_words", (F.col("at") - F.col("item_at")).alias("start"))
-    places = stored(places.groupBy("doc_id").agg(F.collect_set(F.struct("n_words", "start")).alias("places")), "window-places")
-
-    windows = (
-        split.join(places, "doc_id")
-        .select("doc_id", "words", F.explode("places").alias("p"))
-        .select("doc_id", "words", "p.n_words", F.greatest(F.lit(0), F.least("p.start", F.size("words") - F.col("p.n_words"))).alias("start"))
-        .select("doc_id", "start", "n_words", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("passage"))
-        .where(F.size("passage") >= SHINGLE_WORDS)
-    )
-    windows = stored(_with_shingles(windows.repartition("doc_id", "start")), "windows")
-
-    def keyed(df: DataFrame, *columns: Column | str) -> DataFrame:
-        return df.select(*columns, "simhash", "shingles", "blocks", F.explode("blocks").alias("block"))
-
-    # A window has the length of its item, or is a whole document that is shorter.
-    w = keyed(windows, "doc_id", "start", "n_words").alias("w")
-    i = keyed(items, "item_id", F.size("passage").alias("n_words")).alias("i")
-    bits = F.bit_count(F.col("w.simhash").bitwiseXOR(F.col("i.simhash")))
-    same_block = (F.col("w.n_words") == F.col("i.n_words")) & (F.col("w.block") == F.col("i.block"))
-    # A pair that agrees in several blocks is verified at the first of them.
-    first = F.col("w.block") == F.array_min(F.array_intersect("w.blocks", "i.blocks"))
-    near = w.join(i, same_block & (bits <= MAX_BITS) & first)
-    verified = near.select(
-        "doc_id", "item_id", "start", bits.alias("bits"), _similarity(F.col("w.shingles"), F.col("i.shingles")).alias("similarity")
-    ).where(F.col("similarity") >= MIN_SIMILARITY)
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "bits")).alias("best")
-    return verified.groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", (-F.col("best.before")).alias("start_word"), "best.similarity", F.col("best.bits").alias("differing_bits")
+    # The n windows of n shingles that hold a shingle start in one or two parts of n words.
+    parts = F.array_distinct(F.array(F.expr("greatest(0, at - n + 1) div n"), F.expr("at div n")))
+    places = tested.join(item_shingles, "hash").select("doc_id", "item_id", "n", F.explode(parts).alias("part"))
+    places = places.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "n", (F.col("part") * F.col("n")).alias("first"))).alias("places"))
+
+    # ``size`` is that of a window: the item's, or the whole document's if that is shorter.
+    found = split.join(stored(places, "window-places"), "doc_id").select(
+        "doc_id", "words", (F.size("words") - SHINGLE_WORDS + 1).alias("n_shingles"), F.explode("places").alias("p")
     )
+    found = found.select(
+        "doc_id",
+        "p.*",
+        F.least("p.n", "n_shingles").alias("size"),
+        F.least(F.col("p.n") - 1, F.col("n_shingles") - F.least("p.n", "n_shingles") - F.col("p.first")).alias("last"),
+        F.slice("words", F.col("p.first") + 1, 2 * F.col("p.n") + SHINGLE_WORDS - 2).alias("passage"),
+    ).where("last >= 0")
+    shared = F.filter(_starts(F.size("passage")), lambda i: F.array_contains("item_hashes", _hash_at(F.col("passage"), i)))
+    least = F.ceil((F.col("n") + F.col("size")) * MIN_SIMILARITY / (1 + MIN_SIMILARITY) - 1e-9)
+    near = found.repartition("doc_id", "item_id", "first").join(items, ["item_id", "n"])
+    near = near.withColumn("shared", shared).withColumn("least", least).where(F.size("shared") >= F.col("least"))
+    near = near.withColumn("hashes", _hashes(F.col("passage"))).withColumn("shingles", _shingles(F.col("passage")))
+    near = stored(near.drop("passage"), "windows")
+
+    def enough(start: Column) -> Column:
+        return F.size(F.filter("shared", lambda i: (i >= start) & (i < start + F.col("size")))) >= F.col("least")
+
+    def compared(start: Column) -> Column:
+        return F.struct(
+            _similarity(F.slice("shingles", start + 1, F.col("size")), F.col("item_shingles")).alias("similarity"),
+            (-F.col("first") - start).alias("before"),
+            F.slice("hashes", start + 1, F.col("size")).alias("hashes"),
+            F.col("item_hashes").alias("item_hashes"),
+        )
+
+    windows = F.transform(F.filter(F.sequence(F.lit(0), F.col("last")), enough), compared)
+    best = near.groupBy("doc_id", "item_id").agg(F.max(F.array_max(windows)).alias("best")).where(F.col("best.similarity") >= MIN_SIMILARITY)
+    bits = F.bit_count(_simhash(F.col("best.hashes")).bitwiseXOR(_simhash(F.col("best.item_hashes"))))
+    return best.select("doc_id", "item_id", (-F.col("best.before")).alias("start_word"), "best.similarity", bits.alias("differing_bits"))

@@ -99,3 +99,18 @@ def test_a_document_shorter_than_the_item_is_found(spark, docs):
         docs([(1, start), (2, f'"{start}."'), (3, " ".join(item.split()[:30]))]), spark.createDataFrame([(7, item)], "item_id bigint, text string")
     ).collect()
     assert sorted((r.doc_id, r.item_id, r.start_word, round(r.similarity, 2)) for r in found) == [(1, 7, 0, 0.89), (2, 7, 0, 0.89)]
+
+
+def test_every_window_that_is_similar_enough_is_found(spark, docs):
+    items = [(i, words(n, 70 + i)) for i, n in enumerate((5, 12, 30, 49, 49, 49, 49))]
+    items.append((7, " ".join(["again and again we say"] * 6 + [words(20, 90)])))
+    rows = []
+    for i, item in items:
+        w = item.split()
+        rows += [" ".join(w[:n]) for n in range(4, len(w))]  # shorter than the item
+        rows += [f"{words(7, i)} {' '.join([*w[:k], f'changed{k}', *w[k + 1 :]])} {words(70, k)}" for k in range(len(w))]
+        rows += [f"{words(60, i)} {' '.join(w[k:] + w[:k])} {words(3, k)}" for k in range(0, len(w), 5)]  # parts swapped
+    rows = list(enumerate(rows))
+    found = decontamination.contaminated_passages(docs(rows), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == brute_force(rows, items)
+    assert max(r.differing_bits for r in found) > 15
