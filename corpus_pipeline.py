@@ -24,8 +24,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a known language."""
-    found = language_id.identify(language_id.document_evidence(docs), language_id.learn_trigrams(docs))
+    """Documents in a known language; all of them if no text is labelled, as then no language is known."""
+    model = language_id.learn_trigrams(docs)
+    if set(model) == {language_id.UNKNOWN}:
+        return docs
+    found = language_id.identify(language_id.document_evidence(docs), model)
     return _without(docs, found.where("not accepted").select(F.col("id").alias("doc_id")))
 
 

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.byte_features import text_bytes
@@ -22,8 +22,8 @@ from pitwall.llm.storage import stored
 from pitwall.llm.word_table import text_slices
 
 UNKNOWN = "und"
-#: Labelled rows that the text model learns from.
-SAMPLE_ROWS = 2000
+#: Labelled rows of each language that the text model learns from.
+SAMPLE_ROWS = 500
 #: Rows that a parent's shares count for in a smoothed prior.
 SMOOTHING = 10.0
 #: Least probability of a language before any evidence.
@@ -49,13 +49,28 @@ def _trigrams(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return buckets
 
 
+def _sample(labelled: DataFrame, rows: int) -> DataFrame:
+    """Up to ``rows`` rows of every language, fixed by a hash of the row.
+
+    Rows with a small hash are kept first, about twice as many as needed and
+    at least one, so that few texts are sorted.
+    """
+    known = labelled.where("lang is not null and octet_length(text) > 2").select("lang", "text", F.xxhash64("doc_id", "text").alias("hash"))
+    share = F.least(F.lit(1.0), 2.0 * rows / F.count("*"))
+    most = known.groupBy("lang").agg(F.min("hash").alias("least"), share.alias("share"))
+    few = known.join(F.broadcast(most), "lang").where("hash = least or hash / pow(2D, 64) + 0.5 <= share")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    return few.select("lang", "text", place.alias("place")).where(F.col("place") <= rows)
+
+
 def learn_trigrams(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, np.ndarray]:
-    """Log-probabilities of trigrams for every language in a sample.
+    """Log-probabilities of trigrams for every language that labels a text.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``.  The sample is fixed
-    by a hash of ``doc_id`` and bounded by ``sample_rows``.
+    ``labelled`` has ``doc_id``, ``text`` and ``lang``.  Each language is
+    learned from at most ``sample_rows`` rows, however rare it is.  Without
+    any labelled text, ``und`` is the only class.
     """
-    sample = labelled.where("lang is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    sample = _sample(labelled, sample_rows)
     counts: dict[str, np.ndarray] = {}
     for row in sample.select("lang", "text").toLocalIterator():
         data = np.frombuffer(row.text.encode(), np.uint8)

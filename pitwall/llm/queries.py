@@ -82,7 +82,7 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document and every web page.
 
     Documents have a ``doc_id`` and pages a ``page_id``.  The text model
-    learns from a sample of the documents.
+    learns from a sample of the documents in each language.
     """
     docs = _table(spark, root, "documents")
     model = language_id.learn_trigrams(docs)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from pitwall.llm import language_id, quality_cnn, warc
 
 ENGLISH, GERMAN = "the of and that with house", "der und nicht ist haus über"
@@ -36,6 +37,24 @@ def test_evidence_is_combined(spark, model):
     assert found[203].accepted and not found[204].accepted
 
 
+def test_a_rare_language_is_learned(spark):
+    russian = "мир труд май и в не на дом"
+    rows = [(i, text(ENGLISH, 9, i), "en", "a.example.org") for i in range(20_000)]
+    rows += [(50_000 + i, text(russian, 40, i), "ru", "a.example.org") for i in range(2)]
+    rows += [(None, text(GERMAN, 40, 1), "de", None)] * 1500
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    model = language_id.learn_trigrams(docs)
+    assert list(model) == ["de", "en", "ru", "und"]
+    found = language_id.identify(language_id.document_evidence(docs.where("doc_id >= 50000 or doc_id < 100")), model).collect()
+    assert all(r.language == ("ru" if r.id >= 50_000 else "en") for r in found)
+
+
+def test_documents_without_any_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, text(ENGLISH, 9, 1), None, "a")], "doc_id bigint, text string, lang string, source string")
+    assert list(language_id.learn_trigrams(docs)) == ["und"]
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 1
+
+
 def test_page_evidence(spark):
     html = "<!DOCTYPE html><HTML class=x lang='DE-at'><style>p{}</style><script>var a</script><p>Haus</p><!-- no -->"
     pages = spark.createDataFrame([(1, "https://u@Www.Example.AT:80/x", html), (2, None, None)], "page_id int, url string, html string")
