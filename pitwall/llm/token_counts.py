@@ -1,8 +1,9 @@
 """Token counts of whole texts, without their ids.
 
-The pieces of each distinct pre-token (a word with the space before it) are
-counted once by the tokenizers library.  Each document's pre-tokens are then
-joined to these counts and summed.
+The tokenizers library counts the pieces of a pre-token (a word with the space
+before it) when a worker process first meets it.  The process keeps the counts
+in a table of bounded size, looks up every pre-token of a text there, and sums
+them.
 """
 
 from __future__ import annotations
