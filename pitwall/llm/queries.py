@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import (
@@ -19,10 +19,12 @@ from pitwall.llm import (
     quality_cnn,
     sentencepiece_codec,
     simhash_dedup,
+    token_alignment,
     token_counts,
     token_files,
     warc,
 )
+from pitwall.llm.storage import stored
 from pitwall.session import fresh_dir
 
 TOKEN_LIMIT = 1024
@@ -130,3 +132,19 @@ def warc_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_warc(spark, files).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document.
+
+    The groups themselves are long, so the stored blocks keep their digest.
+    """
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+
+    def digest(document: Column) -> Column:
+        return document.withField("groups", F.when(document.n_groups > 0, F.sha2(document.groups, 256)).otherwise(""))
+
+    blocks = token_alignment.align(_table(spark, root, "documents"), *files)
+    blocks = stored(blocks.withColumn("documents", F.transform("documents", digest)), "aligned")
+    counts = stored(token_alignment.pair_counts(blocks), "aligned-pairs")
+    return token_alignment.document_links(blocks, counts).withColumnRenamed("groups", "groups_sha256")
