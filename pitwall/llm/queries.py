@@ -17,6 +17,7 @@ from pitwall.llm import (
     exact_dedup,
     language_id,
     quality_cnn,
+    repetition,
     sentencepiece_codec,
     simhash_dedup,
     token_alignment,
@@ -148,3 +149,8 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     blocks = stored(blocks.withColumn("documents", F.transform("documents", digest)), "aligned")
     counts = stored(token_alignment.pair_counts(blocks), "aligned-pairs")
     return token_alignment.document_links(blocks, counts).withColumnRenamed("groups", "groups_sha256")
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Length, symbols and repetition of every document, and whether it passes the rules."""
+    return repetition.quality_rules(_table(spark, root, "documents"))
