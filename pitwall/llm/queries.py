@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import (
     chat_format,
+    conversation_repair,
     decontamination,
     exact_dedup,
     language_id,
@@ -154,3 +155,23 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Length, symbols and repetition of every document, and whether it passes the rules."""
     return repetition.quality_rules(_table(spark, root, "documents"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired text of every conversation.
+
+    ``conversations`` has every ``conv_id``; one without turns has no faults
+    and an empty text.
+    """
+    ordered = conversation_repair.ordered_turns(turns)
+    audits = stored(conversation_repair.audits(ordered), "conversation-audits")
+    hashes = conversation_repair.conversation_hashes(conversation_repair.repaired_turns(ordered, audits))
+    every = conversations.select(F.col("conv_id").cast("bigint").alias("id")).distinct()
+    found = every.join(audits, F.col("id").eqNullSafe(audits.conv_id), "left").drop("conv_id")
+    numbers = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.join(hashes, F.col("id").eqNullSafe(hashes.conv_id), "left").select(
+        F.col("id").alias("conv_id"),
+        *numbers,
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
