@@ -29,6 +29,9 @@ SPACE = "▁"
 LINE = "\n"
 #: Longer words are merged one at a time, on a heap.
 SHORT_WORD = 48
+#: Text encoded at once, and words that a task keeps: other steps of a job need memory too.
+PART_BYTES = 4 << 20
+KNOWN_WORDS = 200_000
 _SHIFT = 21
 _NO_PAIR = np.iinfo(np.int64).max
 _GONE = (1 << _SHIFT) - 1
@@ -57,7 +60,7 @@ class PieceEncoder:
         order = {s: r for r, s in enumerate(sorted({lib.get_score(i) for i in self.piece_ids.values()}, reverse=True))}
         self.rank = {p: order[lib.get_score(i)] for p, i in self.piece_ids.items()}
         self._pair_table()
-        self.table = WordIds(self.encode_words)
+        self.table = WordIds(self.encode_words, KNOWN_WORDS)
         self.check_due = True
 
     def _symbol(self, piece: str) -> int | None:
@@ -216,7 +219,7 @@ def encode(docs: DataFrame, model_file: str, decoded: bool = False) -> DataFrame
         encoder = _encoder(model_file)
         lib = encoder.library
         begin, end = (np.array([i], "<u4").tobytes() for i in (lib.bos_id(), lib.eos_id()))
-        for part in (p for b in batches for p in text_slices(b)):
+        for part in (p for b in batches for p in text_slices(b, size=PART_BYTES)):
             ids, counts = encoder.encode_texts(part.column("text"))
             ids = ids.astype("<u4")
             ends = np.cumsum(counts)
@@ -225,5 +228,7 @@ def encode(docs: DataFrame, model_file: str, decoded: bool = False) -> DataFrame
             if decoded:
                 columns.append(pa.array([lib.decode(np.frombuffer(p, "<u4").tolist()) for p in packed], pa.string()))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded_text"][: len(columns)])
+            pa.default_memory_pool().release_unused()
+        encoder.table.reset()  # the process outlives the task
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, schema)

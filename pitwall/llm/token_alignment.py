@@ -212,7 +212,8 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str, block_bytes: in
             lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (documents, pairs)]
             yield pa.RecordBatch.from_arrays([pa.array([block]), *lists, pa.array([links])], ["block", "documents", "pairs", "links"])
             block += 1
-        aligner.reset()
+            pa.default_memory_pool().release_unused()
+        aligner.reset()  # the process outlives the task
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, BLOCKS)
 
