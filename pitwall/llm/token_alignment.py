@@ -30,9 +30,9 @@ from pitwall.llm.token_counts import library_tokenizer
 from pitwall.llm.word_table import WordIds, sum_by_text, text_slices
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Words whose ids a task keeps for its next blocks.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
 _FIELDS = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string()}
 BLOCKS = (

@@ -58,7 +58,7 @@ def plain(texts):
     return rows
 
 
-@pytest.mark.parametrize("block_bytes", [300, 4 << 20])
+@pytest.mark.parametrize("block_bytes", [300, 2 << 20])
 def test_alignment_equals_the_plain_version(docs, block_bytes):
     texts = made_up_texts()
     blocks = token_alignment.align(docs(list(enumerate(texts))).repartition(3), *FILES, block_bytes)
