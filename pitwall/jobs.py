@@ -18,13 +18,17 @@ from pitwall import schemas
 from pitwall.functions.columns import race_code, race_season
 from pitwall.operators import extract as X
 from pitwall.operators import import_checks as IC
+from pitwall.operators import lap_sources as LS
 from pitwall.operators import laps as L
 from pitwall.operators import pace as P
 from pitwall.operators import quality as Q
 from pitwall.operators import race_story as RS
+from pitwall.operators import records as RC
+from pitwall.operators import refresh as RF
 from pitwall.operators import reissues as RI
 from pitwall.operators import season as SN
 from pitwall.operators import standings as ST
+from pitwall.operators import weekends as W
 from pitwall.plans import cascade as CA
 from pitwall.plans import exports as EX
 from pitwall.plans import ingest as I
@@ -304,6 +308,12 @@ def check_parents_job(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_parents(_stored(spark, root, STORED_TABLES))
 
 
+def lap_source_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Race laps on which the lap sheet and the history chart disagree."""
+    t = Tables(spark, root)
+    return LS.lap_source_check(t.lap_times, t.race_history)
+
+
 def check_imports_job(spark: SparkSession, root: str) -> DataFrame:
     """Broken keys and value ranges of what the archive yields for each typed
     table.  Each table is extracted once and written before it is checked."""
@@ -381,6 +391,28 @@ def race_intervals_job(spark: SparkSession, root: str) -> DataFrame:
     return RS.race_intervals(t.lap_chart, _race_laps(t))
 
 
+def stint_wear_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much every stint's laps slow down per lap, without the effect of fuel."""
+    t = Tables(spark, root)
+    return RS.stint_wear(_race_laps(t), t.fuel)
+
+
+def lap_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lap record history of every venue."""
+    t = Tables(spark, root)
+    return RC.lap_records(t.races, t.lap_times, t.drivers)
+
+
+def car_weekends_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per car and race weekend from the sheet archive.  Sheets are
+    stored by kind first, so that each of the six extractions reads its own."""
+    out = fresh_dir(spark, "car-weekends")
+    with scratch_dir(spark, "sheets-by-kind") as path:
+        sheets = I.by_kind(_current_sheets(spark, root), path)
+        W.car_weekends({n: I.EXTRACTORS[n](sheets) for n in W.WEEKEND_TABLES}).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def driver_seasons_job(spark: SparkSession, root: str) -> DataFrame:
     """Starts, wins, podiums, laps and more of every driver's season."""
     t = Tables(spark, root)
@@ -425,6 +457,19 @@ def read_schedule_job(spark: SparkSession, root: str) -> DataFrame:
     return SC.read_schedule(Tables(spark, root).schedule_feed)
 
 
+def refresh_races_job(spark: SparkSession, root: str) -> DataFrame:
+    """Update rounds, dates and start times of the races from the newest
+    schedules; writes the refreshed races and the scheduled races that are
+    not stored, and returns what changes."""
+    t = Tables(spark, root)
+    schedule = SC.read_schedule(t.schedule_feed)
+    matched = RF.match_races(t.races, schedule)
+    out = fresh_dir(spark, "refresh")
+    RF.refreshed_races(matched).write.parquet(f"{out}/races.parquet")
+    RF.unknown_events(t.races, schedule).write.parquet(f"{out}/_unknown_events.parquet")
+    return RF.refresh_report(matched)
+
+
 def load_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate races and fuel, write them to a fresh folder, report counts."""
     t = Tables(spark, root)

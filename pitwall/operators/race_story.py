@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import race_season
+from pitwall.operators.pace import fuel_factor
 
 CAR = ["race_id", "no"]
 
 
-def race_stints(laps: DataFrame) -> DataFrame:
-    """Stints of every car between its pit stops.
+def _stint_laps(laps: DataFrame) -> DataFrame:
+    """One row per car and lap number with its ``stint``.
 
-    ``laps`` are race laps; a lap with ``pit`` ends its stint.  Equal rows
-    count once and rows without a car are left out.  Returns ``race_id, no,
-    stint, first_lap, last_lap, laps, total_ms, best_ms, pace_secs``; the pace
-    is the mean of laps after the first that do not end in the pits.
+    Equal rows count once and rows without a car are left out.  ``starts``
+    marks the first lap of a stint; ``paced`` and ``paced_ms`` count and sum
+    the times of laps after the first that do not end in the pits.
     """
     paced = F.when((~F.col("pit")) & (F.col("lap") > 1), F.col("time_ms"))
     by_lap = laps.where("no is not null").select(*CAR, "lap", "pit", "time_ms").distinct().groupBy(*CAR, "lap").agg(
@@ -27,9 +27,21 @@ def race_stints(laps: DataFrame) -> DataFrame:
         F.count(paced).alias("paced"),
     )
     # One car's laps of one race: at most as many as a race is long.
-    earlier = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy(*CAR).orderBy("lap")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     stint = (F.coalesce(F.sum("stops").over(earlier), F.lit(0)) + 1).cast("int").alias("stint")
-    return by_lap.select("*", stint).groupBy(*CAR, "stint").agg(
+    return by_lap.select("*", stint, (F.lag("stops", 1, 1).over(order) == 1).alias("starts"))
+
+
+def race_stints(laps: DataFrame) -> DataFrame:
+    """Stints of every car between its pit stops.
+
+    ``laps`` are race laps; a lap with ``pit`` ends its stint.  Equal rows
+    count once and rows without a car are left out.  Returns ``race_id, no,
+    stint, first_lap, last_lap, laps, total_ms, best_ms, pace_secs``; the pace
+    is the mean of laps after the first that do not end in the pits.
+    """
+    return _stint_laps(laps).groupBy(*CAR, "stint").agg(
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),
         F.count("*").alias("laps"),
@@ -39,6 +51,38 @@ def race_stints(laps: DataFrame) -> DataFrame:
     )
 
 
+def stint_wear(laps: DataFrame, fuel: DataFrame) -> DataFrame:
+    """How much slower a car gets with every lap of a stint: ``race_id, no,
+    stint, laps, slope_secs, fuel_secs, wear_secs``.
+
+    A straight line is fitted through the times of the stint's laps, without
+    its first lap and laps that end in the pits.  Its slope plus the seconds
+    that a car gains per lap by burning fuel is the wear of the tyres.  Stints
+    with times at fewer than two laps are left out; a race without a fuel row
+    has no fuel effect.  Sums are over whole milliseconds, so the slope is
+    exact up to one division.
+    """
+    lap, n = F.col("lap").cast("long"), F.col("paced")
+    sums = _stint_laps(laps).where("not starts and paced > 0").groupBy(*CAR, "stint").agg(
+        F.count("*").alias("numbers"),
+        F.sum(n).alias("laps"),
+        F.sum(n * lap).alias("x"),
+        F.sum(n * lap * lap).alias("xx"),
+        F.sum("paced_ms").alias("y"),
+        F.sum(F.col("paced_ms") * lap).alias("xy"),
+    )
+    slope = F.expr("(laps * xy - x * y) / (laps * xx - x * x) / 1000")
+    gain = F.coalesce(F.col("eff_c") * F.col("cons_c"), F.lit(0)) / 100_000
+    return (
+        sums.where("numbers > 1")
+        .join(fuel_factor(fuel), "race_id", "left")
+        .select(
+            *CAR, "stint", "laps", F.round(slope, 9).alias("slope_secs"), gain.alias("fuel_secs"),
+            F.round(slope + gain, 9).alias("wear_secs"),
+        )
+    )
+
+
 def elapsed_times(laps: DataFrame) -> DataFrame:
     """Time since the start for every car and lap: ``race_id, no, lap,
     elapsed_ms``, only where every lap so far has exactly one time."""

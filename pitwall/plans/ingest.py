@@ -106,9 +106,10 @@ def unit_stats(name: str, staged: DataFrame) -> DataFrame:
 
 
 def bad_units(staged: dict[str, DataFrame], keys: dict[str, list[list[str]]] | None = None) -> DataFrame:
-    """Units with at least one broken row rule or duplicate key (the checks
-    of :func:`pitwall.operators.quality.check_rows` and ``check_keys``)."""
-    keys = Q.CHECKED_KEYS if keys is None else keys
+    """Units with at least one broken row rule of
+    :func:`pitwall.operators.quality.check_rows`, or rows that share a key of
+    their table."""
+    keys = schemas.KEYS if keys is None else keys
     spark = next(iter(staged.values())).sparkSession
     parts = [spark.createDataFrame([], "table string, race_id string, session string")]
     ruled = {n: df for n, df in staged.items() if Q.row_rules(n, df)}
