@@ -22,6 +22,7 @@ from pitwall.operators import lap_sources as LS
 from pitwall.operators import laps as L
 from pitwall.operators import pace as P
 from pitwall.operators import quality as Q
+from pitwall.operators import race_events as RE
 from pitwall.operators import race_story as RS
 from pitwall.operators import records as RC
 from pitwall.operators import refresh as RF
@@ -397,6 +398,27 @@ def stint_wear_job(spark: SparkSession, root: str) -> DataFrame:
     return RS.stint_wear(_race_laps(t), t.fuel)
 
 
+def slow_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    """Laps on which the whole field was slow, as behind a safety car."""
+    return RE.slow_periods(_race_laps(Tables(spark, root)))
+
+
+def stop_costs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Time that every pit stop cost on the road."""
+    return RE.stop_costs(_race_laps(Tables(spark, root)))
+
+
+def place_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Places that every car won and lost, on the road and by its stops."""
+    t = Tables(spark, root)
+    return RE.place_changes(t.lap_chart, _race_laps(t))
+
+
+def team_mates_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often every driver finished ahead of the team mates, by season."""
+    return RE.team_mates(Tables(spark, root).race_results)
+
+
 def lap_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Lap record history of every venue."""
     t = Tables(spark, root)
