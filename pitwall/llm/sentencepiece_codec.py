@@ -6,8 +6,8 @@ from left to right; the best pair is merged and its neighbours' pairs enter
 the agenda, until none is left.  Characters outside the vocabulary become
 byte pieces.  No piece holds a space after another character or a line end
 next to one, so the words between them are independent and each distinct one
-is encoded once.  In every part of an Arrow batch, a block of new words is
-also encoded by the sentencepiece library; a difference is an error.
+is encoded once.  The new words of every Arrow batch are also encoded by the
+sentencepiece library; a difference is an error.
 Decoding uses the library.
 """
 
@@ -61,7 +61,6 @@ class PieceEncoder:
         self.rank = {p: order[lib.get_score(i)] for p, i in self.piece_ids.items()}
         self._pair_table()
         self.table = WordIds(self.encode_words, KNOWN_WORDS)
-        self.check_due = True
 
     def _symbol(self, piece: str) -> int | None:
         return self.piece_ids.get(piece, len(self.byte_ids) + self.library.vocab_size() + ord(piece) if len(piece) == 1 else None)
@@ -154,7 +153,7 @@ class PieceEncoder:
         return symbols[:n][stay], np.add.reduceat(stay.astype(np.int64), starts)
 
     def encode_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Ids of words; the first block of a part is checked against the library."""
+        """Ids of words, checked against the library."""
         spaced = [self._spaced(w) for w in words]
         sizes = np.fromiter(map(len, spaced), np.int64, len(words))
         symbols = self.char_ids[np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)]
@@ -170,9 +169,7 @@ class PieceEncoder:
         order += others
         ids = np.concatenate([ids, *(np.array(m, np.int64) for m in merged)])
         counts = np.concatenate([counts, np.fromiter(map(len, merged), np.int64, len(merged))])
-        if self.check_due:
-            self._check(order, ids)
-            self.check_due = False
+        self._check(order, ids)
         return order, ids, counts
 
     def _check(self, words: list[str], ids: np.ndarray) -> None:
@@ -191,7 +188,6 @@ class PieceEncoder:
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
         texts = pc.replace_substring(texts, SPACE, " ")
-        self.check_due = True
         words, per_text = split_at_spaces(texts, "^ |  | \n", self._split)
         ids, sizes = self.table.of(words)
         counts = sum_by_text(sizes, per_text)
