@@ -1,9 +1,9 @@
 """Token counts of whole texts, without their ids.
 
 The tokenizers library counts the pieces of a pre-token (a word with the space
-before it) when a worker process first meets it.  The process keeps the counts
-in a table of bounded size, looks up every pre-token of a text there, and sums
-them.
+before it) once, when a worker process first meets it.  These counts are joined
+to the frequencies of the pre-tokens in each document, and summed.  Both sides
+cover a few megabytes of text at a time, so that nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pitwall.llm.word_table import WordCounts, split_at_spaces, sum_by_text, text_slices
+from pitwall.llm.word_table import WordCounts, split_at_spaces, text_slices
 
 #: White space of any kind next to a space: the tokenizer treats such a run as one.
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
@@ -35,6 +35,20 @@ def library_tokenizer(tokenizer_file: str):
     return tokenizer
 
 
+def word_frequencies(words: pa.Array, per_text: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """How often each text has each of its words.
+
+    ``words`` are those of all texts in a row, ``per_text`` of each.  Returns
+    the distinct words, and for every text and word that it has: the number
+    of the text, the number of the word, and how often it occurs there.
+    """
+    coded = words.dictionary_encode()
+    n = max(1, len(coded.dictionary))
+    pairs = np.repeat(np.arange(len(per_text)) * n, per_text) + coded.indices.to_numpy()
+    pairs, times = np.unique(pairs, return_counts=True)
+    return coded.dictionary, pairs // n, pairs % n, times
+
+
 class PieceCounter:
     """Counts the tokens of whole texts for a byte-level BPE vocabulary."""
 
@@ -55,11 +69,14 @@ class PieceCounter:
         """Number of tokens of each text."""
         unsafe = rf"^\n|\n$| {_WHITE}|{_WHITE} |\n{_WHITE}|{_WHITE}\n"
         words, per_text = split_at_spaces(texts, unsafe, self._split)
-        counts = self.spaced.of(words)
         # No space stands before the first word of a text.
         first = np.cumsum(per_text) - per_text
-        counts[first] = self.first.of(words.take(pa.array(first)))
-        return sum_by_text(counts, per_text)
+        tokens = self.first.of(words.take(pa.array(first)))
+        spaced = np.ones(len(words), bool)
+        spaced[first] = False
+        distinct, text, word, times = word_frequencies(words.filter(pa.array(spaced)), per_text - 1)
+        np.add.at(tokens, text, self.spaced.of(distinct)[word] * times)
+        return tokens
 
 
 @lru_cache(maxsize=2)
