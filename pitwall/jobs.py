@@ -28,6 +28,7 @@ from pitwall.operators import records as RC
 from pitwall.operators import refresh as RF
 from pitwall.operators import reissues as RI
 from pitwall.operators import season as SN
+from pitwall.operators import sessions as SE
 from pitwall.operators import standings as ST
 from pitwall.operators import weekends as W
 from pitwall.plans import cascade as CA
@@ -408,6 +409,22 @@ def stop_costs_job(spark: SparkSession, root: str) -> DataFrame:
     return RE.stop_costs(_race_laps(Tables(spark, root)))
 
 
+def undercuts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts to pass the car ahead by stopping before it does."""
+    t = Tables(spark, root)
+    return RE.undercuts(t.lap_chart, _race_laps(t))
+
+
+def session_leaders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Laps that led a practice or qualifying session, by time of day."""
+    return SE.session_leaders(Tables(spark, root).lap_times)
+
+
+def ideal_laps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every car's best sectors put together, next to its best lap."""
+    return SE.ideal_laps(extract_best_sectors_job(spark, root), Tables(spark, root).lap_times)
+
+
 def place_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Places that every car won and lost, on the road and by its stops."""
     t = Tables(spark, root)

@@ -1,4 +1,4 @@
-"""What shaped a race: slow periods, pit stops, places won and lost, and team mates.
+"""What shaped a race: slow periods, pit stops, undercuts, places won and lost, and team mates.
 
 ``laps`` are race laps.  Where a car has several rows for a lap, its shortest
 time counts; rows without a car are left out.  Typical times are medians that
@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import race_season
+from pitwall.operators.race_story import elapsed_times, race_intervals
 
 CAR = ["race_id", "no"]
 #: The field is slow when its typical lap takes this many percent of the race's.
 SLOW_PERCENT = 120
+#: A stop answers the one of the car behind within this many laps.
+ANSWER_LAPS = 5
 
 
 def _median(column: str) -> Column:
@@ -67,6 +70,38 @@ def stop_costs(laps: DataFrame) -> DataFrame:
     )
 
 
+def undercuts(lap_chart: DataFrame, laps: DataFrame, within: int = ANSWER_LAPS) -> DataFrame:
+    """Attempts to pass the car ahead by stopping before it does.
+
+    A row for every stop that the car directly ahead on the lap before
+    answered with its own 1 to ``within`` laps later: ``race_id, no, lap,
+    rival_no, rival_lap, before_ms, after_ms, worked``.  The gaps to the rival
+    are those on the lap before the stop and on the one after the answer;
+    ``worked`` tells whether the car was then in front.  Gaps and outcome are
+    NULL where a lap so far has no time.
+    """
+    stops = _car_laps(laps).where("pit").select(*CAR, "lap")
+    ahead = race_intervals(lap_chart, laps).where("ahead_no is not null").select(
+        *CAR, (F.col("lap") + 1).alias("lap"), F.col("ahead_no").alias("rival_no"), F.col("interval_ms").alias("before_ms")
+    )
+    answers = stops.select("race_id", F.col("no").alias("rival_no"), F.col("lap").alias("rival_lap"))
+    answered = (
+        stops.join(ahead, [*CAR, "lap"])
+        .join(answers, ["race_id", "rival_no"])
+        .where(F.col("rival_lap").between(F.col("lap"), F.col("lap") + within))
+        .groupBy(*CAR, "lap", "rival_no", "before_ms")
+        .agg(F.min("rival_lap").alias("rival_lap"))
+        .where("rival_lap > lap")
+    )
+    since_start = elapsed_times(laps).select("race_id", "no", (F.col("lap") - 1).alias("rival_lap"), "elapsed_ms")
+    own = since_start.withColumnRenamed("elapsed_ms", "own_ms")
+    rival = since_start.withColumnsRenamed({"no": "rival_no", "elapsed_ms": "rival_ms"})
+    after = F.col("own_ms") - F.col("rival_ms")
+    return answered.join(own, [*CAR, "rival_lap"], "left").join(rival, ["race_id", "rival_no", "rival_lap"], "left").select(
+        *CAR, "lap", "rival_no", "rival_lap", "before_ms", after.alias("after_ms"), (after < 0).alias("worked")
+    )
+
+
 def place_changes(lap_chart: DataFrame, laps: DataFrame) -> DataFrame:
     """How every car of a race won and lost places after its first lap.
 

@@ -12,7 +12,7 @@ LAPS = "race_id string, no int, lap int, pit boolean, time_ms long"
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("name", ["slow_periods", "stop_costs", "place_changes", "team_mates"])
+@pytest.mark.parametrize("name", ["slow_periods", "stop_costs", "undercuts", "place_changes", "team_mates"])
 def test_matches_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     expected = duck_rows(root, sql_for(name))
@@ -37,6 +37,21 @@ def test_a_stop_costs_what_both_laps_took_longer(spark):
     assert found == {3: (95_000, 108_000, 90_000, 23_000), 7: (97_000, None, 90_000, None)}
 
 
+def test_an_undercut_is_answered_by_the_car_ahead(spark):
+    stops = {1: 6, 2: 4, 3: 4, 4: 12}
+    laps, chart = [], []
+    for no in stops:
+        for lap in range(1, 15):
+            ms = 90_000 + (no * 500 if lap == 1 else 0)
+            # Both laps of a stop take longer; old tyres cost car 1 two seconds a lap.
+            ms += 10_000 * (lap - stops[no] in (0, 1)) + 2_000 * (no == 1 and lap == 5)
+            laps.append(("aaa-2031", no, lap, lap == stops[no], ms))
+            chart.append(("aaa-2031", no, lap, no))
+    found = race_events.undercuts(spark.createDataFrame(chart, "race_id string, no int, lap int, pos int"), spark.createDataFrame(laps, LAPS))
+    # Car 3 stops together with the car ahead, and car 4 after it.
+    assert [tuple(r)[1:] for r in found.collect()] == [(2, 4, 1, 6, 500, -1_500, True)]
+
+
 def test_place_changes_add_up(spark, sf001):
     for r in jobs.place_changes_job(spark, sf001).collect():
         assert r.first_pos - r.last_pos == r.won - r.lost + r.by_stops
