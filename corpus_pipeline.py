@@ -2,6 +2,10 @@
 
 Every stage is a function of ``(spark, docs, root)``: it works on what its
 predecessor kept.  All but the last return the columns of the documents.
+
+A stage rejects documents by ``doc_id``.  Rows that share an id are one
+document: they stay or go together, and a row is never dropped for repeating
+another of the same id.  A row without an id cannot be rejected and stays.
 """
 
 from __future__ import annotations
