@@ -55,6 +55,17 @@ def test_documents_without_any_label_are_kept(spark):
     assert corpus_pipeline.known_language(spark, docs, "").count() == 1
 
 
+def test_stages_reject_documents_by_id(spark, docs):
+    same, other = "the same words again", "something else"
+    # 2 repeats a row, 3 has two texts, of which one is a copy; the last row has no id.
+    rows = docs([(1, same), (2, other), (2, other), (3, same), (3, "a text of its own"), (4, None), (5, ""), (None, same)])
+    for stage in (corpus_pipeline.without_exact_duplicates, corpus_pipeline.without_near_duplicates):
+        kept = stage(spark, rows, "")
+        assert kept.columns == rows.columns
+        assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, same), (1, same), (2, other), (2, other), (4, None)]
+    assert corpus_pipeline.without_exact_duplicates(spark, rows.limit(0), "").count() == 0
+
+
 def test_page_evidence(spark):
     html = "<!DOCTYPE html><HTML class=x lang='DE-at'><style>p{}</style><script>var a</script><p>Haus</p><!-- no -->"
     pages = spark.createDataFrame([(1, "https://u@Www.Example.AT:80/x", html), (2, None, None)], "page_id int, url string, html string")
