@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitwall import schemas
 from pitwall.functions.columns import race_code, race_season
 from pitwall.operators import extract as X
+from pitwall.operators import finish as FI
 from pitwall.operators import import_checks as IC
 from pitwall.operators import lap_sources as LS
 from pitwall.operators import laps as L
@@ -425,6 +426,27 @@ def ideal_laps_job(spark: SparkSession, root: str) -> DataFrame:
     return SE.ideal_laps(extract_best_sectors_job(spark, root), Tables(spark, root).lap_times)
 
 
+def long_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Race simulations in practice, with their pace and how it fell."""
+    return SE.long_runs(Tables(spark, root).lap_times)
+
+
+def qualifying_cuts_job(spark: SparkSession, root: str) -> DataFrame:
+    """How close every part of qualifying was where cars went out, from the sheets."""
+    return SE.qualifying_cuts(extract_qualifying_results_job(spark, root))
+
+
+def lappings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every time that a car fell another lap behind the leader."""
+    return FI.lappings(_race_laps(Tables(spark, root)))
+
+
+def result_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Places that penalties and disqualifications changed after the flag."""
+    t = Tables(spark, root)
+    return FI.result_changes(t.race_results, t.lap_chart, _race_laps(t))
+
+
 def place_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Places that every car won and lost, on the road and by its stops."""
     t = Tables(spark, root)

@@ -1,4 +1,4 @@
-"""Leaders of practice and qualifying, and ideal laps."""
+"""Leaders of practice and qualifying, ideal laps, long runs and who went out."""
 
 import pytest
 
@@ -14,11 +14,12 @@ def lap_times(spark, *rows):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_leaders_match_sql(spark, request, folder):
+@pytest.mark.parametrize("name", ["session_leaders", "long_runs"])
+def test_matches_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
-    expected = duck_rows(root, sql_for("session_leaders"))
+    expected = duck_rows(root, sql_for(name))
     assert expected
-    assert_same(jobs.session_leaders_job(spark, root), expected)
+    assert_same(getattr(jobs, f"{name}_job")(spark, root), expected)
 
 
 def test_the_clock_restarts_with_every_run(spark):
@@ -51,3 +52,35 @@ def test_ideal_laps_cover_the_archive(spark, odd):
     times = jobs.extract_best_sectors_job(spark, odd).where("time_ms is not null and no is not null")
     full = times.groupBy("race_id", "session", "no").count().where("count = 3")
     assert 0 < jobs.ideal_laps_job(spark, odd).count() == full.count()
+
+
+def test_a_long_run_lies_between_two_visits_to_the_pits(spark):
+    times = [None, 90_000, 90_100, 90_200, 90_300, 90_400, 99_000, None, 80_000, 99_000]
+    rows = [("aaa-2031", "p2", 1, lap, lap in (7, 10), ms, None if ms else "14:00:00") for lap, ms in enumerate(times, 1)]
+    # The same laps in qualifying are no practice.
+    rows += [(race, "q", *rest) for race, _, *rest in rows]
+    laps = spark.createDataFrame(rows, schemas.TABLES["lap_times"])
+    assert [tuple(r)[1:] for r in sessions.long_runs(laps).collect()] == [("p2", 1, 2, 6, 5, 90_000, 90_200, 0.1, 1)]
+    assert sorted((r.laps, r.slope_secs, r.pace_pos) for r in sessions.long_runs(laps, least=1).collect()) == [(1, None, 1), (5, 0.1, 2)]
+
+
+def test_the_margin_between_going_on_and_going_out(spark):
+    schema = schemas.TABLES["qualifying_results"]
+    cars = [
+        {"no": 1, "q1_time_ms": 90_000, "q2_time_ms": 89_000, "q3_time_ms": 88_000},
+        {"no": 2, "q1_time_ms": 90_500, "q2_time_ms": 89_300, "q3_status": "DNS"},
+        {"no": 3, "q1_time_ms": 90_900, "q2_status": "DNF"},
+        {"no": 4, "q1_time_ms": 90_930},
+        {"no": 5, "q1_status": "DNF"},
+    ]
+    rows = [tuple(({"race_id": "aaa-2031"} | c).get(f.name) for f in schema) for c in cars + cars[:1]]
+    found = sorted(tuple(r)[1:] for r in sessions.qualifying_cuts(spark.createDataFrame(rows, schema)).collect())
+    assert found == [(1, 5, 3, 3, 90_900, 4, 90_930, 30), (2, 3, 2, 2, 89_300, None, None, None)]
+
+
+def test_cuts_cover_every_qualifying_sheet(spark, sf001):
+    sheets = jobs.extract_qualifying_results_job(spark, sf001)
+    cuts = jobs.qualifying_cuts_job(spark, sf001).where("part = 1").collect()
+    assert len(cuts) == sheets.select("race_id").distinct().count() > 0
+    assert sum(c.cars for c in cuts) == sheets.count()
+    assert all(c.margin_ms > 0 for c in cuts)
