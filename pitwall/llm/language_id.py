@@ -10,7 +10,7 @@ text in no known language: there, every trigram is equally likely.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -108,16 +108,28 @@ def text_evidence(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     return rows.mapInArrow(run, f"{types}, likelihood array<double>")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _total(values: Column, start: float = 0.0) -> Column:
+    return F.aggregate(values, F.lit(start), lambda a, b: a + b)
+
+
 def _shares(scores: Column) -> Column:
     """Log-scores as probabilities."""
-    powers = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
-    return F.transform(powers, lambda p: p / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
+
+    def powers(s: Column) -> Column:
+        return _once(F.array_max(s), lambda most: F.transform(s, lambda x: F.exp(x - most)))
+
+    return _once(_once(scores, powers), lambda p: _once(_total(p), lambda total: F.transform(p, lambda x: x / total)))
 
 
 def _smoothed(counts: Column, parent: Column) -> Column:
     """Shares of counts, with the parent's shares as ``SMOOTHING`` more rows."""
-    total = F.aggregate(counts, F.lit(SMOOTHING), lambda a, b: a + b)
-    return F.transform(F.arrays_zip(counts.alias("n"), parent.alias("p")), lambda x: (x["n"] + x["p"] * SMOOTHING) / total)
+    pairs = F.arrays_zip(counts.alias("n"), parent.alias("p"))
+    return _once(_total(counts, SMOOTHING), lambda total: F.transform(pairs, lambda x: (x["n"] + x["p"] * SMOOTHING) / total))
 
 
 def identify(rows: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
