@@ -68,7 +68,9 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     If the high halves differ in more than ``max_bits // 2`` bits, the low
     halves differ in fewer than the rest.  Both sides of the join enumerate
-    half of the radius each, so that they meet in the middle.
+    half of the radius each, so that they meet in the middle.  A side has
+    dozens of keys per fingerprint, which the optimizer's estimate leaves
+    out: it is merged, as a broadcast would fill the driver's memory.
     """
     high = F.shiftrightunsigned("fingerprint", HALF)
     low = F.col("fingerprint").bitwiseAND(F.lit((1 << HALF) - 1))
@@ -82,7 +84,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     left = keyed("a", (radius + 1) // 2, (rest + 1) // 2)
     right = keyed("b", radius // 2, max(rest, 0) // 2)
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return left.join(right, (left.key == right.key) & near).select("a", "b").distinct()
+    return left.join(right.hint("merge"), (left.key == right.key) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 from pitwall.llm import components, decontamination, exact_dedup, simhash_dedup
+from pitwall.llm.storage import stored
 
 
 def words(n, seed):
@@ -38,6 +39,13 @@ def test_close_pairs_are_all_pairs_within_the_distance(spark):
         assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & ((1 << 64) - 1)).bit_count() <= most}
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark, capsys):
+    prints = stored(spark.range(1000).selectExpr("xxhash64(id) fingerprint"), "prints")
+    simhash_dedup.close_pairs(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_path_a_star_and_a_loop(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (130, 129)]
     found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
