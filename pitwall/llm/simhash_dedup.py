@@ -105,6 +105,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     components = distinct.join(joined.select("fingerprint", "component_id"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
-    return prints.join(components, "fingerprint").select(
+    # Merged, as a broadcast would send a row of every document through the driver.
+    return prints.hint("merge").join(components, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -1,6 +1,7 @@
 """Duplicate and benchmark operators on small made-up documents."""
 
 import random
+import re
 
 from pitwall.llm import components, decontamination, exact_dedup, simhash_dedup
 from pitwall.llm.storage import stored
@@ -60,6 +61,12 @@ def test_near_duplicates_share_the_smallest_id(docs):
     assert found[5][1] == "0" * 16
 
 
+def test_near_duplicates_do_not_broadcast_the_documents(docs, capsys):
+    simhash_dedup.near_duplicates(docs([(i, words(9, i)) for i in range(20)])).explain()
+    joins = re.findall(r"\w+Join\b", capsys.readouterr().out)
+    assert joins[0] == "SortMergeJoin"  # the outermost one
+
+
 def test_empty_tables(spark, docs):
     assert exact_dedup.exact_duplicates(docs([])).count() == 0
     assert simhash_dedup.near_duplicates(docs([])).count() == 0
